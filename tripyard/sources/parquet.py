@@ -33,7 +33,8 @@ def month_folder(root: str, year: int, month: int, keys: Sequence[str] = MONTH_K
 
 
 def _is_missing_path(err: AnalysisException) -> bool:
-    cls = getattr(err, "getErrorClass", lambda: None)() or ""
+    getter = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", lambda: None)
+    cls = getter() or ""
     return cls == "PATH_NOT_FOUND" or "Path does not exist" in str(err)
 
 
