@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast, keep_matching
+from tripyard.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast
 from tripyard.schema import DELIVERY_ID
 
 
@@ -44,13 +44,25 @@ def superseded_delivery_ids(file_deliveries: DataFrame) -> DataFrame:
     return file_deliveries.select(DELIVERY_ID).join(current, DELIVERY_ID, "left_anti")
 
 
+def manifest_fits_broadcast(file_deliveries: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether the current-delivery ids can be broadcast.
+
+    There are never more current ids than manifest rows, and counting the
+    manifest's rows needs no aggregation, so this bound is cheap to prove.
+    """
+    return fits_broadcast(file_deliveries.select(DELIVERY_ID), limit)
+
+
 def current_rows(trips: DataFrame, file_deliveries: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Trip rows of current deliveries, every column unchanged and repeats kept.
 
     Rows of superseded deliveries, and rows whose delivery is not in the
     manifest, are left out.
     """
-    return keep_matching(trips, current_delivery_ids(file_deliveries), DELIVERY_ID, limit)
+    ids = current_delivery_ids(file_deliveries).select(DELIVERY_ID)
+    if manifest_fits_broadcast(file_deliveries, limit):
+        ids = F.broadcast(ids)
+    return trips.join(ids, DELIVERY_ID, "left_semi").select(*trips.columns)
 
 
 def count_current_rows(
@@ -69,7 +81,7 @@ def count_current_rows(
     """
     ids = current_delivery_ids(file_deliveries).select(DELIVERY_ID)
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
-    if fits_broadcast(ids, limit):
+    if manifest_fits_broadcast(file_deliveries, limit):
         kept = trips.join(F.broadcast(ids), DELIVERY_ID, "left_semi")
         return kept.groupBy(*key_cols).agg(F.count(F.lit(1)).alias(name))
     per_delivery = trips.groupBy(F.col(DELIVERY_ID), *key_cols).agg(F.count(F.lit(1)).alias(name))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.operators.deliveries import current_rows
@@ -27,10 +27,20 @@ def order_like(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.select(*names, *[c for c in df.columns if c not in names])
 
 
+def month_mask(month: Column | str = BATCH_MONTH) -> Column:
+    """Aggregate: a bit set for each month number 1..12 seen, in one long per group."""
+    col = F.col(month) if isinstance(month, str) else month
+    return F.coalesce(F.bit_or(F.when(col.between(1, 12), F.pow(F.lit(2), col).cast("bigint"))), F.lit(0))
+
+
+def months_in_mask(mask: int) -> set[int]:
+    return {m for m in range(1, 13) if mask >> m & 1}
+
+
 def delivered_months(file_deliveries: DataFrame, year: int) -> set[int]:
-    """Batch months of ``year`` with at least one delivered file (at most twelve values)."""
-    rows = file_deliveries.where(F.col(BATCH_YEAR) == year).select(BATCH_MONTH).distinct().collect()
-    return {int(r[0]) for r in rows}
+    """Batch months of ``year`` with at least one delivered file, from one global aggregate."""
+    mask = file_deliveries.where(F.col(BATCH_YEAR) == year).agg(month_mask().alias("mask")).first()["mask"]
+    return months_in_mask(int(mask))
 
 
 def check_delivered(file_deliveries: DataFrame, year: int, months: Iterable[int]) -> list[int]:
@@ -60,9 +70,7 @@ def land_monthly_files(
     wanted = check_delivered(file_deliveries, year, months)
     batch = trips.where((F.col(BATCH_YEAR) == year) & F.col(BATCH_MONTH).isin(wanted))
     rows = order_like(current_rows(batch, file_deliveries), [f.name for f in TRIP_RECORD_SCHEMA.fields])
-    per_month = {f"m{m}": F.count_if(F.col(BATCH_MONTH) == m) for m in wanted}
-    written = write_months(rows, raw_root, metrics=per_month)
-    for m in wanted:
-        if written[f"m{m}"] == 0:
-            write_month_overwrite(rows.where(F.lit(False)), raw_root, year, m)
+    written = write_months(rows, raw_root, metrics={"months": month_mask()})
+    for m in sorted(set(wanted) - months_in_mask(written["months"])):
+        write_month_overwrite(rows.where(F.lit(False)), raw_root, year, m)
     return written["rows"]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.operators.cleaning import clean_trips
-from tripyard.plans.landing import ALL_MONTHS, order_like
+from tripyard.plans.landing import ALL_MONTHS, month_mask, months_in_mask, order_like
 from tripyard.schema import BATCH_MONTH, BATCH_YEAR, CLEANED_COLUMNS, TRIP_RECORD_SCHEMA, conform_trip_schema
 from tripyard.sinks.datasets import write_month_overwrite, write_months
 from tripyard.sources.parquet import MissingMonthsError, read_dataset, read_partition
@@ -33,8 +33,8 @@ def resolve_months(raw: DataFrame, year: int, months: Iterable[int]) -> None:
     The check groups by a partition column and reads no data column, so it
     costs a pass over file footers only.
     """
-    counts = {int(r[0]): int(r[1]) for r in raw.groupBy(BATCH_MONTH).count().collect()}
-    missing = [m for m in sorted(set(months)) if counts.get(m, 0) == 0]
+    present = months_in_mask(int(raw.agg(month_mask().alias("mask")).first()["mask"]))
+    missing = [m for m in sorted(set(months)) if m not in present]
     if missing:
         raise MissingMonthsError(year, missing, "raw rows")
 

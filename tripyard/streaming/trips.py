@@ -22,8 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripyard.functions.labels import calendar_date, month_name, provider_name
 from tripyard.operators.cleaning import clean_trips
-from tripyard.operators.deliveries import current_delivery_ids, superseded_delivery_ids
-from tripyard.operators.joins import keep_matching
+from tripyard.operators.deliveries import current_rows, manifest_fits_broadcast, superseded_delivery_ids
 from tripyard.plans.landing import order_like
 from tripyard.schema import (
     BATCH_MONTH,
@@ -60,7 +59,10 @@ def start_clean_trips(
     The file sink commits each micro-batch once, so a restart from
     ``checkpoint`` neither loses nor repeats rows.
     """
-    fresh = keep_matching(trip_stream, superseded_delivery_ids(file_deliveries), DELIVERY_ID, how="left_anti")
+    superseded = superseded_delivery_ids(file_deliveries)
+    if manifest_fits_broadcast(file_deliveries):
+        superseded = F.broadcast(superseded)
+    fresh = trip_stream.join(superseded, DELIVERY_ID, "left_anti").select(*trip_stream.columns)
     cleaned = clean_trips(conform_trip_schema(fresh))
     writer = (
         cleaned.writeStream.format("parquet")
@@ -74,7 +76,7 @@ def start_clean_trips(
 def read_clean_trips(spark: SparkSession, out_path: str, file_deliveries: DataFrame) -> DataFrame:
     """The cleaned trip table: stored rows of current deliveries only, in cleaned column order."""
     stored = order_like(spark.read.parquet(out_path), CLEANED_COLUMNS)
-    return keep_matching(stored, current_delivery_ids(file_deliveries), DELIVERY_ID)
+    return current_rows(stored, file_deliveries)
 
 
 def _start_counts(counts: DataFrame, out_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -97,7 +99,7 @@ def start_provider_month_counts(
 
 def read_provider_month_counts(spark: SparkSession, out_path: str, file_deliveries: DataFrame) -> DataFrame:
     """Current trips per batch year, month and provider from the published counts."""
-    counts = keep_matching(spark.read.parquet(out_path), current_delivery_ids(file_deliveries), DELIVERY_ID)
+    counts = current_rows(spark.read.parquet(out_path), file_deliveries)
     return (
         counts.groupBy(BATCH_YEAR, BATCH_MONTH, "service_name")
         .agg(F.sum("trips").cast("bigint").alias("trips"))
@@ -119,5 +121,5 @@ def start_pickup_day_counts(
 
 def read_pickup_day_counts(spark: SparkSession, out_path: str, file_deliveries: DataFrame) -> DataFrame:
     """Current trips per pickup date and provider from the published counts."""
-    counts = keep_matching(spark.read.parquet(out_path), current_delivery_ids(file_deliveries), DELIVERY_ID)
+    counts = current_rows(spark.read.parquet(out_path), file_deliveries)
     return counts.groupBy("pickup_date", "service_name").agg(F.sum("trips").cast("bigint").alias("trips"))
