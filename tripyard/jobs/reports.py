@@ -266,3 +266,59 @@ ORDER BY 1, 2
 def preview(spark: SparkSession, root: str) -> DataFrame:
     """Five cleaned trip rows for a quick look."""
     return rep.preview(cleaning.clean_trips(trip_records(spark, root)), 5)
+
+
+def zone_share_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Current trips per batch month and pickup zone of the report year, with shares of the month."""
+    return rep.zone_share_by_month(trip_records(spark, root), file_deliveries(spark, root), REPORT_YEAR)
+
+
+ZONE_SHARE_BY_MONTH_SQL = f"""
+WITH {CURRENT_ROWS_CTE},
+counts AS (
+  SELECT batch_month AS month_num, pu_location_id, CAST(count(*) AS BIGINT) AS trips
+  FROM current_rows WHERE batch_year = {REPORT_YEAR} GROUP BY ALL
+)
+SELECT month_num, {month_name_sql('month_num')} AS trip_month, pu_location_id, trips, {share_sql('month_num')}
+FROM counts
+"""
+
+
+def fare_summary_by_provider(spark: SparkSession, root: str) -> DataFrame:
+    """Current trips and exact money totals per batch month and provider of the report year."""
+    return rep.fare_summary_by_provider(trip_records(spark, root), file_deliveries(spark, root), REPORT_YEAR)
+
+
+_MONEY_SUMS = ",\n       ".join(
+    f"sum(CAST(CASE WHEN {c} IS NULL OR isnan({c}) THEN 0 ELSE {c} END AS DECIMAL(18, 2))) AS {c}"
+    for c in rep.MONEY_COLUMNS
+)
+FARE_SUMMARY_BY_PROVIDER_SQL = f"""
+WITH {CURRENT_ROWS_CTE}
+SELECT batch_month AS month_num, {month_name_sql('batch_month')} AS trip_month, {provider_sql()} AS service_name,
+       CAST(count(*) AS BIGINT) AS trips,
+       {_MONEY_SUMS}
+FROM current_rows WHERE batch_year = {REPORT_YEAR}
+GROUP BY 1, 2, 3
+"""
+
+
+def duplicate_rows_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct rows and exact repeats per delivery of the raw trip rows."""
+    return rep.duplicate_rows_profile(trip_records(spark, root))
+
+
+DUPLICATE_ROWS_PROFILE_SQL = """
+WITH totals AS (
+  SELECT delivery_id, batch_year, batch_month, count(*) AS n FROM trip_records GROUP BY ALL
+),
+uniques AS (
+  SELECT delivery_id, batch_year, batch_month, count(*) AS d
+  FROM (SELECT DISTINCT * FROM trip_records) AS distinct_rows
+  GROUP BY ALL
+)
+SELECT t.delivery_id, t.batch_year, t.batch_month,
+       CAST(t.n AS BIGINT) AS rows, CAST(u.d AS BIGINT) AS distinct_rows, CAST(t.n - u.d AS BIGINT) AS repeated_rows
+FROM totals AS t
+JOIN uniques AS u ON t.delivery_id = u.delivery_id AND t.batch_year = u.batch_year AND t.batch_month = u.batch_month
+"""

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripyard.functions.labels import calendar_date, month_name, provider_name
-from tripyard.operators.deliveries import count_current_rows
-from tripyard.schema import BATCH_MONTH, BATCH_YEAR, MONTH_KEYS, MONTH_NAMES, PICKUP
+from tripyard.operators.cleaning import fill_numeric
+from tripyard.operators.deliveries import count_current_rows, current_rows
+from tripyard.schema import BATCH_MONTH, BATCH_YEAR, DELIVERY_ID, MONTH_KEYS, MONTH_NAMES, PICKUP
 
 
 def with_share(counts: DataFrame, over: Sequence[str], trips: str = "trips", name: str = "share") -> DataFrame:
@@ -243,3 +244,56 @@ def missing_months(
 def preview(df: DataFrame, n: int = 5) -> DataFrame:
     """Any ``n`` rows for a quick look; which rows is not fixed."""
     return df.limit(n)
+
+
+def zone_share_by_month(trips: DataFrame, file_deliveries: DataFrame, year: int = 2022) -> DataFrame:
+    """Current trips of each batch month of ``year`` per pickup zone, with each zone's share of the month.
+
+    Shows how concentrated pickups are; a hot zone is counted map-side like
+    any other, so its size never lands on one task.
+    """
+    counts = count_current_rows(
+        trips.where(F.col(BATCH_YEAR) == year),
+        file_deliveries,
+        [F.col(BATCH_MONTH).alias("month_num"), F.col("pu_location_id")],
+    )
+    return _month_rows(with_share(counts, ["month_num"])).select(
+        "month_num", "trip_month", "pu_location_id", "trips", "share"
+    )
+
+
+# Money measures summed by the fare summary; amounts are whole cents.
+MONEY_COLUMNS = ("base_passenger_fare", "tolls", "tips", "driver_pay")
+
+
+def fare_summary_by_provider(
+    trips: DataFrame, file_deliveries: DataFrame, year: int = 2022, money: Sequence[str] = MONEY_COLUMNS
+) -> DataFrame:
+    """Per batch month and provider of ``year``: current trips and the sums of the money measures.
+
+    Measures are filled as the cleaning fills them and summed as
+    ``decimal(18,2)``, so totals are exact and do not depend on how the rows
+    are partitioned.
+    """
+    rows = fill_numeric(current_rows(trips.where(F.col(BATCH_YEAR) == year), file_deliveries))
+    sums = [F.sum(F.col(c).cast(T.DecimalType(18, 2))).alias(c) for c in money]
+    counts = rows.groupBy(F.col(BATCH_MONTH).alias("month_num"), provider_name().alias("service_name")).agg(
+        F.count(F.lit(1)).alias("trips"), *sums
+    )
+    return _month_rows(counts).select("month_num", "trip_month", "service_name", "trips", *money)
+
+
+def duplicate_rows_profile(trips: DataFrame) -> DataFrame:
+    """Per delivery: rows, distinct rows and exact repeats (rows minus distinct rows).
+
+    Equal rows are brought together by grouping on every column; repeats
+    collapse in the map-side partial aggregate, so a row repeated many
+    times costs no more than one.
+    """
+    keys = [DELIVERY_ID, BATCH_YEAR, BATCH_MONTH]
+    per_row = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return (
+        per_row.groupBy(*keys)
+        .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+        .withColumn("repeated_rows", F.col("rows") - F.col("distinct_rows"))
+    )
