@@ -189,3 +189,18 @@ def test_month_folder_scan_names_missing_months(spark, scratch_dir):
     got = scan_month_folders(spark, root, 2022, months=[1, 2, 3])
     assert sorted(r.batch_month for r in got.collect()) == [1, 2, 3]
     assert got.columns[-2:] == ["batch_year", "batch_month"]
+
+
+def test_several_years_land_and_clean_in_one_job_each(spark, scratch_dir):
+    rows21, man21 = _year(spark, year=2021, months=range(1, 12))
+    rows22, man22 = _year(spark, year=2022)
+    all_rows, all_man = trips(spark, rows21 + rows22), deliveries(spark, man21 + man22)
+    raw, cleaned = f"{scratch_dir}/raw", f"{scratch_dir}/cleaned"
+    with pytest.raises(MissingMonthsError) as err:
+        land_monthly_files(all_rows, all_man, raw, [2021, 2022])
+    assert err.value.missing == {2021: [12]}
+    assert not os.path.exists(raw)
+    landed = land_monthly_files(all_rows, all_man, raw, [2021, 2022], months=range(1, 12))
+    assert landed == 2 * sum(range(1, 12))
+    written = process_year(spark, raw, cleaned, [2021, 2022], months=range(1, 12))
+    assert written == landed == read_cleaned(spark, cleaned).count()

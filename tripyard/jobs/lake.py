@@ -32,9 +32,8 @@ FILE_CAP = 10
 def _land_and_clean(spark: SparkSession, root: str, folder: str, years) -> tuple[str, str]:
     trips, deliveries = trip_records(spark, root), file_deliveries(spark, root)
     raw_root, cleaned_root = f"{folder}/raw", f"{folder}/cleaned"
-    for year in years:
-        land(trips, deliveries, raw_root, year)
-        process(spark, raw_root, cleaned_root, year)
+    land(trips, deliveries, raw_root, years)
+    process(spark, raw_root, cleaned_root, years)
     return raw_root, cleaned_root
 
 

@@ -37,40 +37,64 @@ def months_in_mask(mask: int) -> set[int]:
     return {m for m in range(1, 13) if mask >> m & 1}
 
 
+def as_years(year: int | Iterable[int]) -> list[int]:
+    """One year or several, as a sorted list."""
+    return [int(year)] if isinstance(year, int) else sorted({int(y) for y in year})
+
+
+def months_by_year(df: DataFrame, years: Iterable[int]) -> dict[int, set[int]]:
+    """Batch months present per requested year, from one aggregate returning a row per year."""
+    rows = (
+        df.where(F.col(BATCH_YEAR).isin(list(years)))
+        .groupBy(BATCH_YEAR)
+        .agg(month_mask().alias("mask"))
+        .collect()
+    )
+    return {int(r[0]): months_in_mask(int(r[1])) for r in rows}
+
+
 def delivered_months(file_deliveries: DataFrame, year: int) -> set[int]:
-    """Batch months of ``year`` with at least one delivered file, from one global aggregate."""
-    mask = file_deliveries.where(F.col(BATCH_YEAR) == year).agg(month_mask().alias("mask")).first()["mask"]
-    return months_in_mask(int(mask))
+    """Batch months of ``year`` with at least one delivered file."""
+    return months_by_year(file_deliveries, [year]).get(year, set())
+
+
+def require_months(present: dict[int, set[int]], years: list[int], months: list[int], what: str) -> None:
+    """Fail, naming every one, when requested (year, month) pairs are absent from ``present``."""
+    missing = {y: [m for m in months if m not in present.get(y, set())] for y in years}
+    if any(missing.values()):
+        raise MissingMonthsError(missing, what=what)
 
 
-def check_delivered(file_deliveries: DataFrame, year: int, months: Iterable[int]) -> list[int]:
-    """Fail, naming them, when requested months have no delivery; otherwise return the sorted months."""
-    wanted = sorted(set(months))
-    have = delivered_months(file_deliveries, year)
-    missing = [m for m in wanted if m not in have]
-    if missing:
-        raise MissingMonthsError(year, missing, "delivered trip file")
-    return wanted
+def check_delivered(
+    file_deliveries: DataFrame, year: int | Iterable[int], months: Iterable[int]
+) -> tuple[list[int], list[int]]:
+    """Fail, naming them, when requested months have no delivery; otherwise return the years and months."""
+    years, wanted = as_years(year), sorted(set(months))
+    require_months(months_by_year(file_deliveries, years), years, wanted, "delivered trip file")
+    return years, wanted
 
 
 def land_monthly_files(
     trips: DataFrame,
     file_deliveries: DataFrame,
     raw_root: str,
-    year: int = 2022,
+    year: int | Iterable[int] = 2022,
     months: Iterable[int] = ALL_MONTHS,
 ) -> int:
-    """File the current rows of the requested months of ``year`` into the raw zone.
+    """File the current rows of the requested months of ``year`` (one or several) into the raw zone.
 
     Every requested month must have a delivery, checked before anything is
-    written.  Requested months are replaced whole (one that ends with no
-    current rows is left empty); other months and years keep their contents.
-    Running twice gives the same raw zone.  Returns the rows landed.
+    written.  All requested months are written by one job and replaced
+    whole (one that ends with no current rows is left empty); other months
+    and years keep their contents.  Running twice gives the same raw zone.
+    Returns the rows landed.
     """
-    wanted = check_delivered(file_deliveries, year, months)
-    batch = trips.where((F.col(BATCH_YEAR) == year) & F.col(BATCH_MONTH).isin(wanted))
+    years, wanted = check_delivered(file_deliveries, year, months)
+    batch = trips.where(F.col(BATCH_YEAR).isin(years) & F.col(BATCH_MONTH).isin(wanted))
     rows = order_like(current_rows(batch, file_deliveries), [f.name for f in TRIP_RECORD_SCHEMA.fields])
-    written = write_months(rows, raw_root, metrics={"months": month_mask()})
-    for m in sorted(set(wanted) - months_in_mask(written["months"])):
-        write_month_overwrite(rows.where(F.lit(False)), raw_root, year, m)
+    masks = {f"y{y}": month_mask(F.when(F.col(BATCH_YEAR) == y, F.col(BATCH_MONTH))) for y in years}
+    written = write_months(rows, raw_root, metrics=masks)
+    for y in years:
+        for m in sorted(set(wanted) - months_in_mask(written[f"y{y}"])):
+            write_month_overwrite(rows.where(F.lit(False)), raw_root, y, m)
     return written["rows"]

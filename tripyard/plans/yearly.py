@@ -15,41 +15,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.operators.cleaning import clean_trips
-from tripyard.plans.landing import ALL_MONTHS, month_mask, months_in_mask, order_like
+from tripyard.plans.landing import ALL_MONTHS, as_years, months_by_year, order_like, require_months
 from tripyard.schema import BATCH_MONTH, BATCH_YEAR, CLEANED_COLUMNS, TRIP_RECORD_SCHEMA, conform_trip_schema
 from tripyard.sinks.datasets import write_month_overwrite, write_months
-from tripyard.sources.parquet import MissingMonthsError, read_dataset, read_partition
+from tripyard.sources.parquet import read_dataset, read_partition
 
 
-def read_raw_year(spark: SparkSession, raw_root: str, year: int, months: Iterable[int] = ALL_MONTHS) -> DataFrame:
-    """Raw-zone rows of the given months of ``year``, columns in the trip layout order (partitions pruned)."""
-    raw = spark.read.parquet(raw_root).where((F.col(BATCH_YEAR) == year) & F.col(BATCH_MONTH).isin(sorted(set(months))))
+def read_raw_year(
+    spark: SparkSession, raw_root: str, year: int | Iterable[int], months: Iterable[int] = ALL_MONTHS
+) -> DataFrame:
+    """Raw-zone rows of the given months of ``year`` (one or several), in trip layout order; partitions pruned."""
+    raw = spark.read.parquet(raw_root).where(
+        F.col(BATCH_YEAR).isin(as_years(year)) & F.col(BATCH_MONTH).isin(sorted(set(months)))
+    )
     return order_like(raw, [f.name for f in TRIP_RECORD_SCHEMA.fields])
 
 
-def resolve_months(raw: DataFrame, year: int, months: Iterable[int]) -> None:
+def resolve_months(raw: DataFrame, year: int | Iterable[int], months: Iterable[int]) -> None:
     """Fail, naming them, when requested months have no raw rows.
 
-    The check groups by a partition column and reads no data column, so it
-    costs a pass over file footers only.
+    The check aggregates partition columns only and reads no data column,
+    so it costs a pass over file footers.
     """
-    present = months_in_mask(int(raw.agg(month_mask().alias("mask")).first()["mask"]))
-    missing = [m for m in sorted(set(months)) if m not in present]
-    if missing:
-        raise MissingMonthsError(year, missing, "raw rows")
+    years = as_years(year)
+    require_months(months_by_year(raw, years), years, sorted(set(months)), "raw rows")
 
 
 def process_year(
     spark: SparkSession,
     raw_root: str,
     cleaned_root: str,
-    year: int = 2022,
+    year: int | Iterable[int] = 2022,
     months: Iterable[int] = ALL_MONTHS,
     spread: int | None = None,
     max_files: int | None = None,
 ) -> int:
     """Clean the requested months of batch year ``year`` and replace each one's cleaned output.
 
+    Several years can be given; they are cleaned by the same single job.
     All months are resolved before writing: if one has no raw rows the job
     fails naming it and changes nothing.  Other months and years are left
     untouched.  Returns the number of rows written.

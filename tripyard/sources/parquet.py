@@ -12,13 +12,24 @@ from tripyard.schema import BATCH_MONTH, BATCH_YEAR, MONTH_KEYS, MONTH_NAMES, TR
 
 
 class MissingMonthsError(ValueError):
-    """Requested months have no input; raised before anything is written."""
+    """Requested months have no input; raised before anything is written.
 
-    def __init__(self, year: int, months: Sequence[int], what: str = "input"):
-        self.year = year
-        self.months = list(months)
-        names = ", ".join(f"{MONTH_NAMES[m - 1]} ({MONTH_KEYS[m - 1]})" for m in self.months)
-        super().__init__(f"{year}: no {what} for {names}")
+    ``missing`` maps each year to its missing month numbers; ``year`` and
+    ``months`` give the first of them.
+    """
+
+    def __init__(self, year_or_missing: int | dict[int, Sequence[int]], months: Sequence[int] = (), what: str = "input"):
+        if isinstance(year_or_missing, dict):
+            self.missing = {y: list(ms) for y, ms in sorted(year_or_missing.items()) if ms}
+        else:
+            self.missing = {year_or_missing: list(months)}
+        self.year = next(iter(self.missing))
+        self.months = self.missing[self.year]
+        parts = [
+            f"{y}: " + ", ".join(f"{MONTH_NAMES[m - 1]} ({MONTH_KEYS[m - 1]})" for m in ms)
+            for y, ms in self.missing.items()
+        ]
+        super().__init__(f"no {what} for " + "; ".join(parts))
 
 
 def scan_parquet(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
