@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import collections
-
 import pytest
 
 from conftest import duck, rows_of, sql_rows, tables_root
 from tripyard.jobs import cleaning, lake, reports
-from tripyard.jobs.sqltext import CURRENT_ROWS_CTE, cleaned_select_sql, month_name_sql
+from tripyard.jobs.sqltext import CURRENT_ROWS_CTE, cleaned_select_sql
 
 EVENT_TIME_SQL = f"SELECT\n  {cleaned_select_sql(month_from='month(pickup_datetime)')}\nFROM trip_records"
 EVENT_TIME_CURRENT_SQL = f"WITH {CURRENT_ROWS_CTE}\nSELECT\n  {cleaned_select_sql(month_from='month(pickup_datetime)')}\nFROM current_rows"
-ROW_ID_SQL = f"SELECT * FROM trip_records"
+ROW_ID_SQL = "SELECT * FROM trip_records"
 
 
 def _check_ids(df):
