@@ -204,3 +204,21 @@ def test_several_years_land_and_clean_in_one_job_each(spark, scratch_dir):
     assert landed == 2 * sum(range(1, 12))
     written = process_year(spark, raw, cleaned, [2021, 2022], months=range(1, 12))
     assert written == landed == read_cleaned(spark, cleaned).count()
+
+
+def test_source_files_land_by_their_names(spark, scratch_dir):
+    from tripyard.plans.landing import land_source_files
+    from tripyard.sources.parquet import source_file
+
+    drop, raw = f"{scratch_dir}/drop", f"{scratch_dir}/raw"
+    for m in (1, 2, 3):
+        month = trips(spark, [trip(trip_time=m * 10 + i) for i in range(m)]).drop("batch_year", "batch_month")
+        if m == 2:
+            month = month.withColumn("trip_time", F.col("trip_time").cast("double"))
+        month.write.parquet(source_file(drop, "hvtrips", 2022, m))
+    with pytest.raises(MissingMonthsError) as err:
+        land_source_files(spark, drop, raw, 2022, months=[1, 2, 3, 4])
+    assert err.value.months == [4] and not os.path.exists(raw)
+    assert land_source_files(spark, drop, raw, 2022, months=[1, 2, 3]) == 6
+    got = _counts(spark.read.parquet(raw), "batch_month", "trip_time")
+    assert got == {(1, 10): 1, (2, 20): 1, (2, 21): 1, (3, 30): 1, (3, 31): 1, (3, 32): 1}

@@ -322,3 +322,27 @@ SELECT t.delivery_id, t.batch_year, t.batch_month,
 FROM totals AS t
 JOIN uniques AS u ON t.delivery_id = u.delivery_id AND t.batch_year = u.batch_year AND t.batch_month = u.batch_month
 """
+
+
+def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch month, current trips picked up before, in and after the month of their file."""
+    return rep.late_arrival_profile(trip_records(spark, root), file_deliveries(spark, root))
+
+
+LATE_ARRIVAL_PROFILE_SQL = f"""
+WITH {CURRENT_ROWS_CTE},
+dated AS (
+  SELECT batch_year, batch_month, pickup_datetime, CAST(pickup_datetime AS DATE) AS pickup_date,
+         make_date(batch_year, batch_month, 1) AS month_start
+  FROM current_rows
+)
+SELECT batch_year, batch_month,
+       CAST(count(*) AS BIGINT) AS trips,
+       CAST(count(*) FILTER (WHERE pickup_datetime IS NULL) AS BIGINT) AS null_pickups,
+       CAST(count(*) FILTER (WHERE pickup_date < month_start) AS BIGINT) AS before_month,
+       CAST(count(*) FILTER (WHERE pickup_date >= month_start AND pickup_date < month_start + INTERVAL 1 MONTH) AS BIGINT) AS in_month,
+       CAST(count(*) FILTER (WHERE pickup_date >= month_start + INTERVAL 1 MONTH) AS BIGINT) AS after_month,
+       CAST(max(date_diff('day', pickup_date, month_start)) FILTER (WHERE pickup_date < month_start) AS INTEGER) AS max_days_before
+FROM dated
+GROUP BY batch_year, batch_month
+"""

@@ -297,3 +297,26 @@ def duplicate_rows_profile(trips: DataFrame) -> DataFrame:
         .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
         .withColumn("repeated_rows", F.col("rows") - F.col("distinct_rows"))
     )
+
+
+def late_arrival_profile(trips: DataFrame, file_deliveries: DataFrame) -> DataFrame:
+    """Per batch month: current trips whose pickup falls before, in or after the month of their file.
+
+    ``max_days_before`` is how many days before the month's first day the
+    earliest pickup lies, which bounds how far back a report by pickup month
+    must look for trips still to arrive.  Rows are first aggregated per
+    delivery, so the manifest only ever meets those partial aggregates.
+    """
+    month_start = F.make_date(F.col(BATCH_YEAR), F.col(BATCH_MONTH), F.lit(1))
+    pickup_date = calendar_date(PICKUP)
+    per_delivery = trips.groupBy(DELIVERY_ID, BATCH_YEAR, BATCH_MONTH).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(F.col(PICKUP).isNull()).alias("null_pickups"),
+        F.count_if(pickup_date < month_start).alias("before_month"),
+        F.count_if((pickup_date >= month_start) & (pickup_date < F.add_months(month_start, 1))).alias("in_month"),
+        F.count_if(pickup_date >= F.add_months(month_start, 1)).alias("after_month"),
+        F.max(F.when(pickup_date < month_start, F.datediff(month_start, pickup_date))).alias("max_days_before"),
+    )
+    current = current_rows(per_delivery, file_deliveries)
+    sums = [F.sum(c).cast("bigint").alias(c) for c in ("trips", "null_pickups", "before_month", "in_month", "after_month")]
+    return current.groupBy(BATCH_YEAR, BATCH_MONTH).agg(*sums, F.max("max_days_before").alias("max_days_before"))

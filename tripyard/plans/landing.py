@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripyard.operators.deliveries import current_rows
 from tripyard.schema import BATCH_MONTH, BATCH_YEAR, TRIP_RECORD_SCHEMA
 from tripyard.sinks.datasets import write_month_overwrite, write_months
-from tripyard.sources.parquet import MissingMonthsError
+from tripyard.sources.parquet import MissingMonthsError, scan_source_files
 
 ALL_MONTHS = tuple(range(1, 13))
 
@@ -98,3 +98,27 @@ def land_monthly_files(
         for m in sorted(set(wanted) - months_in_mask(written[f"y{y}"])):
             write_month_overwrite(rows.where(F.lit(False)), raw_root, y, m)
     return written["rows"]
+
+
+def land_source_files(
+    spark,
+    source_root: str,
+    raw_root: str,
+    year: int = 2022,
+    months: Iterable[int] = ALL_MONTHS,
+    prefix: str = "hvtrips",
+) -> int:
+    """File monthly source files ``<prefix>_<yyyy>-<MM>.parquet`` into the raw zone, rows unchanged.
+
+    Each file is read with its own schema and tagged with the batch year and
+    month in its name.  A missing month fails the job, naming it, before
+    anything is written; the requested months are then written by one job
+    and replaced whole, and other months keep their contents.  Returns the
+    rows landed.
+    """
+    wanted = sorted(set(months))
+    rows = order_like(scan_source_files(spark, source_root, year, wanted, prefix), [f.name for f in TRIP_RECORD_SCHEMA.fields])
+    written = write_months(rows, raw_root, metrics={"months": month_mask()})
+    for m in sorted(set(wanted) - months_in_mask(written["months"])):
+        write_month_overwrite(rows.where(F.lit(False)), raw_root, year, m)
+    return written["rows"]

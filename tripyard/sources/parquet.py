@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -49,26 +49,26 @@ def _is_missing_path(err: AnalysisException) -> bool:
     return cls == "PATH_NOT_FOUND" or "Path does not exist" in str(err)
 
 
-def scan_month_folders(
+def scan_months(
     spark: SparkSession,
-    root: str,
+    path_of: Callable[[int, int], str],
     year: int,
     months: Sequence[int] = tuple(range(1, 13)),
-    keys: Sequence[str] = MONTH_KEYS,
+    what: str = "month folder",
 ) -> DataFrame:
-    """Read a year's month-key folders, each with its own schema, into one frame.
+    """Read one path per month of ``year``, each with its own schema, into one frame tagged with the month.
 
-    Each folder is read separately, so months whose files disagree on a type
+    Each month is read separately, so months whose files disagree on a type
     (an integer in one month, a double in another) still load; each is cast
     to the contract types and tagged with its batch year and month, then
     the months are united by column name.  Columns only some months carry
-    are null elsewhere.  Every missing folder is named in one error before
+    are null elsewhere.  Every missing path is named in one error before
     any data is read.
     """
     frames, missing = [], []
     for m in months:
         try:
-            frame = spark.read.parquet(month_folder(root, year, m, keys))
+            frame = spark.read.parquet(path_of(year, m))
         except AnalysisException as err:
             if not _is_missing_path(err):
                 raise
@@ -77,7 +77,7 @@ def scan_month_folders(
         frame = cast_like(frame.drop(BATCH_YEAR, BATCH_MONTH), TRIP_RECORD_SCHEMA)
         frames.append(frame.withColumns({BATCH_YEAR: F.lit(year).cast("int"), BATCH_MONTH: F.lit(m).cast("int")}))
     if missing:
-        raise MissingMonthsError(year, missing, "month folder")
+        raise MissingMonthsError(year, missing, what)
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame, allowMissingColumns=True)
@@ -85,6 +85,29 @@ def scan_month_folders(
     return out.select(*data, BATCH_YEAR, BATCH_MONTH)
 
 
+def scan_month_folders(
+    spark: SparkSession,
+    root: str,
+    year: int,
+    months: Sequence[int] = tuple(range(1, 13)),
+    keys: Sequence[str] = MONTH_KEYS,
+) -> DataFrame:
+    """Read a year's month-key folders (``<root>/<year>/raw/<key>``), each with its own schema, into one frame."""
+    return scan_months(spark, lambda y, m: month_folder(root, y, m, keys), year, months, "month folder")
+
+
+def source_file(root: str, prefix: str, year: int, month: int) -> str:
+    """Path of a delivered monthly source file: ``<root>/<prefix>_<yyyy>-<MM>.parquet``."""
+    return f"{root.rstrip('/')}/{prefix}_{year:04d}-{month:02d}.parquet"
+
+
+def scan_source_files(
+    spark: SparkSession, root: str, year: int, months: Sequence[int] = tuple(range(1, 13)), prefix: str = "hvtrips"
+) -> DataFrame:
+    """Read a year's monthly source files, tagging each row with the year and month in its file name."""
+    return scan_months(spark, lambda y, m: source_file(root, prefix, y, m), year, months, "source file")
+
+
 def scan_plain_folders(spark: SparkSession, root: str, glob: str = "*.parquet") -> DataFrame:
     """Read every Parquet file below ``root``, however deep, ignoring other files.
 
