@@ -117,3 +117,9 @@ def test_licence_profile_keeps_codes_apart(spark):
     df = trips(spark, [trip(hvfhs_license_num=c) for c in ["HV0003", "HV0003 ", "hv0003", None, None, ""]])
     out = {r.hvfhs_license_num: (r.service_name, r.trips) for r in rep.licence_code_profile(df).collect()}
     assert out == {"HV0003": ("Uber", 1), "HV0003 ": ("Others", 1), "hv0003": ("Others", 1), None: ("Others", 2), "": ("Others", 1)}
+
+
+def test_ordered_preview_is_repeatable(spark):
+    df = trips(spark, [trip(trip_time=t) for t in (5, 3, 9, 1, 7, 2)])
+    assert [r.trip_time for r in rep.preview(df, 3, order_by=["trip_time"]).collect()] == [1, 2, 3]
+    assert len(rep.preview(df, 5).collect()) == 5

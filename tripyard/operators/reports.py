@@ -241,9 +241,13 @@ def missing_months(
     )
 
 
-def preview(df: DataFrame, n: int = 5) -> DataFrame:
-    """Any ``n`` rows for a quick look; which rows is not fixed."""
-    return df.limit(n)
+def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) -> DataFrame:
+    """``n`` rows for a quick look: any rows by default, or the first by ``order_by`` for a repeatable view.
+
+    An ordered preview is planned as a top-k, so no task sorts more than its
+    own rows and only ``n`` rows per task move.
+    """
+    return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
 
 
 def zone_share_by_month(trips: DataFrame, file_deliveries: DataFrame, year: int = 2022) -> DataFrame:
