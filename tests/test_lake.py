@@ -222,3 +222,20 @@ def test_source_files_land_by_their_names(spark, scratch_dir):
     assert land_source_files(spark, drop, raw, 2022, months=[1, 2, 3]) == 6
     got = _counts(spark.read.parquet(raw), "batch_month", "trip_time")
     assert got == {(1, 10): 1, (2, 20): 1, (2, 21): 1, (3, 30): 1, (3, 31): 1, (3, 32): 1}
+
+
+def test_restart_after_stop_ignores_partial_output(spark, scratch_dir):
+    rows, manifest = _year(spark)
+    raw, cleaned = f"{scratch_dir}/raw", f"{scratch_dir}/cleaned"
+    land_monthly_files(trips(spark, rows), deliveries(spark, manifest), raw, 2022)
+    process_year(spark, raw, cleaned, 2022, months=range(1, 7))
+    # Leftovers of a writer that stopped mid-write: an uncommitted staging folder and task output.
+    partial = clean_trips(trips(spark, [trip(batch_month=7, trip_time=-1)] * 3)).drop("batch_year", "batch_month")
+    partial.write.parquet(f"{cleaned}/.spark-staging-stopped/batch_year=2022/batch_month=7")
+    partial.write.parquet(f"{cleaned}/_temporary/0/batch_year=2022/batch_month=8")
+    assert read_cleaned(spark, cleaned, 2022).count() == sum(range(1, 7))
+    written = process_year(spark, raw, cleaned, 2022)
+    again = process_year(spark, raw, cleaned, 2022)
+    out = read_cleaned(spark, cleaned, 2022)
+    assert written == again == out.count() == sum(range(1, 13))
+    assert out.where("trip_time = -1").count() == 0
