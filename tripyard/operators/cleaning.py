@@ -6,7 +6,7 @@ inside whole-stage codegen: no shuffle, no Python, and every row kept.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,9 @@ from tripyard.schema import (
     FLAG_DEFAULT,
     MEASURE_COLUMNS,
     MONTH_NAMES,
+    OTHER_PROVIDER,
     PICKUP,
+    PROVIDER_NAMES,
 )
 
 
@@ -28,9 +30,14 @@ def derive_dates(df: DataFrame, pickup: str = PICKUP, dropoff: str = DROPOFF) ->
     return df.withColumns({"pickup_date": calendar_date(pickup), "dropoff_date": calendar_date(dropoff)})
 
 
-def label_provider(df: DataFrame, code: str = "hvfhs_license_num") -> DataFrame:
-    """Add ``service_name``: Uber for HV0003, Lyft for HV0005, Others for anything else."""
-    return df.withColumn("service_name", provider_name(code))
+def label_provider(
+    df: DataFrame,
+    code: str = "hvfhs_license_num",
+    names: Mapping[str, str] = PROVIDER_NAMES,
+    default: str = OTHER_PROVIDER,
+) -> DataFrame:
+    """Add ``service_name``: Uber for HV0003, Lyft for HV0005, Others for anything else (by default)."""
+    return df.withColumn("service_name", provider_name(code, names, default))
 
 
 def label_batch_month(df: DataFrame, names: Sequence[str] = MONTH_NAMES) -> DataFrame:
