@@ -2,9 +2,12 @@
 
 A file can be delivered again with corrections.  Its current delivery is
 the one delivered last, ties going to the larger delivery id; the rows of
-earlier deliveries are superseded.  The manifest has one row per delivered
-file, so the selection is a small aggregate, and trip rows are filtered by
-a semi-join on ``delivery_id`` that never moves the trip rows.
+earlier deliveries are superseded.  The manifest has one row per delivery,
+so the selection is a small aggregate.  Trip rows are filtered by a
+semi-join on ``delivery_id``: with a manifest of checked size the id set is
+broadcast and the trip rows stay where they are; beyond it the join
+shuffles, and counting jobs shuffle per-delivery partial counts instead of
+rows.
 """
 
 from __future__ import annotations
