@@ -346,3 +346,21 @@ SELECT batch_year, batch_month,
 FROM dated
 GROUP BY batch_year, batch_month
 """
+
+
+def base_dispatch_share(spark: SparkSession, root: str) -> DataFrame:
+    """Current trips per batch month, dispatching base and provider of the report year, with shares."""
+    return rep.base_dispatch_share(trip_records(spark, root), file_deliveries(spark, root), REPORT_YEAR)
+
+
+BASE_DISPATCH_SHARE_SQL = f"""
+WITH {CURRENT_ROWS_CTE},
+counts AS (
+  SELECT batch_month AS month_num, dispatching_base_num, {provider_sql()} AS service_name,
+         CAST(count(*) AS BIGINT) AS trips
+  FROM current_rows WHERE batch_year = {REPORT_YEAR} GROUP BY ALL
+)
+SELECT month_num, {month_name_sql('month_num')} AS trip_month, dispatching_base_num, service_name, trips,
+       {share_sql('month_num')}
+FROM counts
+"""

@@ -324,3 +324,19 @@ def late_arrival_profile(trips: DataFrame, file_deliveries: DataFrame) -> DataFr
     current = current_rows(per_delivery, file_deliveries)
     sums = [F.sum(c).cast("bigint").alias(c) for c in ("trips", "null_pickups", "before_month", "in_month", "after_month")]
     return current.groupBy(BATCH_YEAR, BATCH_MONTH).agg(*sums, F.max("max_days_before").alias("max_days_before"))
+
+
+def base_dispatch_share(trips: DataFrame, file_deliveries: DataFrame, year: int = 2022) -> DataFrame:
+    """Current trips of each batch month of ``year`` per dispatching base and provider, with shares of the month.
+
+    Base codes compare exactly (case counts, null is its own base).  A few
+    bases dominate; they are counted map-side like any other key.
+    """
+    counts = count_current_rows(
+        trips.where(F.col(BATCH_YEAR) == year),
+        file_deliveries,
+        [F.col(BATCH_MONTH).alias("month_num"), F.col("dispatching_base_num"), provider_name().alias("service_name")],
+    )
+    return _month_rows(with_share(counts, ["month_num"])).select(
+        "month_num", "trip_month", "dispatching_base_num", "service_name", "trips", "share"
+    )
