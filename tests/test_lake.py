@@ -239,3 +239,24 @@ def test_restart_after_stop_ignores_partial_output(spark, scratch_dir):
     out = read_cleaned(spark, cleaned, 2022)
     assert written == again == out.count() == sum(range(1, 13))
     assert out.where("trip_time = -1").count() == 0
+
+
+def test_month_folders_with_drifted_schema_clean_alike(spark, scratch_dir):
+    root = f"{scratch_dir}/lake"
+    base = trips(spark, [trip(airport_fee=2.5, wav_match_flag="Y", trip_time=1)]).drop("batch_year", "batch_month", "delivery_id")
+    base.write.parquet(f"{root}/2022/raw/jan")
+    drifted = (
+        trips(spark, [trip(airport_fee=None, trip_time=2)])
+        .drop("batch_year", "batch_month", "delivery_id")
+        .withColumn("airport_fee", F.lit(3).cast("int"))
+        .withColumn("wav_match_flag", F.lit(None).cast("int"))
+        .withColumn("note", F.lit("extra"))
+    )
+    drifted.write.parquet(f"{root}/2022/raw/feb")
+    frame = scan_month_folders(spark, root, 2022, months=[1, 2])
+    types = dict(frame.dtypes)
+    assert types["airport_fee"] == "double" and types["wav_match_flag"] == "string" and types["note"] == "string"
+    cleaned = {r.batch_month: r for r in clean_trips(frame).collect()}
+    assert cleaned[1].airport_fee == 2.5 and cleaned[1].wav_match_flag == "Y" and cleaned[1].note is None
+    assert cleaned[2].airport_fee == 3.0 and cleaned[2].wav_match_flag == "N" and cleaned[2].note == "extra"
+    assert [cleaned[m].trip_month for m in (1, 2)] == ["January", "February"]
