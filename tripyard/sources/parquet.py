@@ -65,6 +65,8 @@ def scan_months(
     are null elsewhere.  Every missing path is named in one error before
     any data is read.
     """
+    if not months:
+        raise ValueError("no months requested")
     frames, missing = [], []
     for m in months:
         try:
