@@ -38,6 +38,7 @@ def ready_made_jobs() -> dict:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The argument parser for every subcommand."""
     parser = argparse.ArgumentParser(prog="tripyard", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
 
@@ -81,6 +82,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one subcommand; returns the process exit code."""
     args = build_parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"tripyard-{args.command}").getOrCreate()
     if args.command == "land":

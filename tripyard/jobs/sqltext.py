@@ -44,20 +44,24 @@ _DUCK_TYPES = {
 
 
 def duck_type(dtype: T.DataType) -> str:
+    """DuckDB type name of a Spark type."""
     return _DUCK_TYPES[type(dtype)]
 
 
 def provider_sql(col: str = "hvfhs_license_num") -> str:
+    """CASE expression naming the provider of a licence code."""
     whens = " ".join(f"WHEN {col} = '{code}' THEN '{name}'" for code, name in PROVIDER_NAMES.items())
     return f"CASE {whens} ELSE '{OTHER_PROVIDER}' END"
 
 
 def month_name_sql(expr: str) -> str:
+    """CASE expression giving the English name of a month number."""
     whens = " ".join(f"WHEN {i} THEN '{name}'" for i, name in enumerate(MONTH_NAMES, start=1))
     return f"CASE {expr} {whens} END"
 
 
 def month_key_sql(expr: str) -> str:
+    """CASE expression giving the raw-zone folder key of a month number."""
     whens = " ".join(f"WHEN {i} THEN '{key}'" for i, key in enumerate(MONTH_KEYS, start=1))
     return f"CASE {expr} {whens} END"
 
@@ -94,5 +98,6 @@ def cleaned_select_sql(fields=None, month_from: str = "batch_month") -> str:
 
 
 def share_sql(partition: str = "") -> str:
+    """Share of the group total, as one double division like the Spark reports."""
     over = f"PARTITION BY {partition}" if partition else ""
     return f"CAST(trips AS DOUBLE) / CAST(sum(trips) OVER ({over}) AS DOUBLE) AS share"

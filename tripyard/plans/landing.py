@@ -34,6 +34,7 @@ def month_mask(month: Column | str = BATCH_MONTH) -> Column:
 
 
 def months_in_mask(mask: int) -> set[int]:
+    """Month numbers whose bits are set in a mask built by :func:`month_mask`."""
     return {m for m in range(1, 13) if mask >> m & 1}
 
 
