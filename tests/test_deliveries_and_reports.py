@@ -123,3 +123,9 @@ def test_ordered_preview_is_repeatable(spark):
     df = trips(spark, [trip(trip_time=t) for t in (5, 3, 9, 1, 7, 2)])
     assert [r.trip_time for r in rep.preview(df, 3, order_by=["trip_time"]).collect()] == [1, 2, 3]
     assert len(rep.preview(df, 5).collect()) == 5
+
+
+def test_trip_time_bands(spark):
+    df = trips(spark, [trip(trip_time=t) for t in (None, -5, 0, 599, 600, 1199, 1800, 3599, 3600, 90000)])
+    bands = [r.band for r in df.select(rep.trip_time_band().alias("band")).collect()]
+    assert bands == [None, "<10 min", "<10 min", "<10 min", "10-20 min", "10-20 min", "30-60 min", "30-60 min", "60+ min", "60+ min"]

@@ -364,3 +364,30 @@ SELECT month_num, {month_name_sql('month_num')} AS trip_month, dispatching_base_
        {share_sql('month_num')}
 FROM counts
 """
+
+
+def provider_trip_time_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Current trips per batch month, provider and trip-length band of the report year, with shares."""
+    return rep.provider_trip_time_profile(trip_records(spark, root), file_deliveries(spark, root), REPORT_YEAR)
+
+
+def _band_sql(col: str = "trip_time") -> str:
+    whens, lower = [], None
+    for edge in rep.TRIP_TIME_BANDS_MINUTES:
+        name = f"<{edge} min" if lower is None else f"{lower}-{edge} min"
+        whens.append(f"WHEN {col} < {edge * 60} THEN '{name}'")
+        lower = edge
+    return f"CASE {' '.join(whens)} WHEN {col} IS NOT NULL THEN '{lower}+ min' END"
+
+
+PROVIDER_TRIP_TIME_PROFILE_SQL = f"""
+WITH {CURRENT_ROWS_CTE},
+counts AS (
+  SELECT batch_month AS month_num, {provider_sql()} AS service_name, {_band_sql()} AS trip_time_band,
+         CAST(count(*) AS BIGINT) AS trips
+  FROM current_rows WHERE batch_year = {REPORT_YEAR} GROUP BY ALL
+)
+SELECT month_num, {month_name_sql('month_num')} AS trip_month, service_name, trip_time_band, trips,
+       {share_sql('month_num, service_name')}
+FROM counts
+"""

@@ -340,3 +340,38 @@ def base_dispatch_share(trips: DataFrame, file_deliveries: DataFrame, year: int
     return _month_rows(with_share(counts, ["month_num"])).select(
         "month_num", "trip_month", "dispatching_base_num", "service_name", "trips", "share"
     )
+
+
+# Upper edges, in minutes, of the trip-length bands; the last band is open.
+TRIP_TIME_BANDS_MINUTES = (10, 20, 30, 60)
+
+
+def trip_time_band(seconds: Column | str = "trip_time", edges: Sequence[int] = TRIP_TIME_BANDS_MINUTES) -> Column:
+    """Label of the band a trip duration in seconds falls in, e.g. ``10-20 min``; null for a null duration."""
+    col = F.col(seconds) if isinstance(seconds, str) else seconds
+    label = None
+    lower = None
+    for edge in edges:
+        name = f"<{edge} min" if lower is None else f"{lower}-{edge} min"
+        cond = col < edge * 60
+        label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
+        lower = edge
+    return label.when(col.isNotNull(), F.lit(f"{lower}+ min"))
+
+
+def provider_trip_time_profile(
+    trips: DataFrame, file_deliveries: DataFrame, year: int = 2022, edges: Sequence[int] = TRIP_TIME_BANDS_MINUTES
+) -> DataFrame:
+    """Current trips of each batch month of ``year`` per provider and trip-length band, with shares of the provider's month."""
+    counts = count_current_rows(
+        trips.where(F.col(BATCH_YEAR) == year),
+        file_deliveries,
+        [
+            F.col(BATCH_MONTH).alias("month_num"),
+            provider_name().alias("service_name"),
+            trip_time_band("trip_time", edges).alias("trip_time_band"),
+        ],
+    )
+    return _month_rows(with_share(counts, ["month_num", "service_name"])).select(
+        "month_num", "trip_month", "service_name", "trip_time_band", "trips", "share"
+    )
