@@ -121,3 +121,11 @@ def test_union_layouts_widen_to_current_types(spark):
     assert types["trip_time"] == "bigint" and types["pu_location_id"] == "bigint" and types["wav_match_flag"] == "string"
     rows = sorted(out.collect(), key=lambda r: r.trip_time)
     assert [(r.trip_time, r.sr_flag) for r in rows] == [(5, None), (7, 1)]
+
+
+def test_unrepresentable_durations_become_missing(spark):
+    df = trips(spark, [trip(trip_time=61), trip(trip_time=None)]).withColumn("trip_time", F.col("trip_time").cast("double"))
+    df = df.union(df.limit(1).withColumn("trip_time", F.lit(float("nan"))))
+    conformed = sorted((r.trip_time is None, r.trip_time) for r in conform_trip_schema(df).collect())
+    assert conformed == [(False, 61), (True, None), (True, None)]
+    assert sorted(r.trip_time for r in cleaning.clean_trips(conform_trip_schema(df)).collect()) == [0, 0, 61]

@@ -97,7 +97,9 @@ def conform_trip_schema(df: DataFrame, required: dict[str, T.DataType] | None =
     """Cast the required columns to their contract types, keeping every other column.
 
     Fails before any work when required columns are missing, naming all of
-    them.  Column order is kept, so extra columns pass through in place.
+    them.  Column order is kept, so extra columns pass through in place.  A
+    value the contract type cannot hold (such as a NaN duration cast to
+    bigint) becomes null rather than failing the job.
     """
     required = REQUIRED_COLUMNS if required is None else required
     present = set(df.columns)
@@ -107,7 +109,7 @@ def conform_trip_schema(df: DataFrame, required: dict[str, T.DataType] | None =
     types = {f.name: f.dataType for f in df.schema.fields}
     return df.select(
         *[
-            F.col(name).cast(required[name]).alias(name)
+            F.col(name).try_cast(required[name]).alias(name)
             if name in required and types[name] != required[name]
             else F.col(name)
             for name in df.columns
@@ -116,11 +118,11 @@ def conform_trip_schema(df: DataFrame, required: dict[str, T.DataType] | None =
 
 
 def cast_like(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cast the columns ``df`` shares with ``schema`` to the schema's types."""
+    """Cast the columns ``df`` shares with ``schema`` to the schema's types; unrepresentable values become null."""
     wanted = {f.name: f.dataType for f in schema.fields}
     return df.select(
         *[
-            F.col(f.name).cast(wanted[f.name]).alias(f.name)
+            F.col(f.name).try_cast(wanted[f.name]).alias(f.name)
             if f.name in wanted and f.dataType != wanted[f.name]
             else F.col(f.name)
             for f in df.schema.fields
