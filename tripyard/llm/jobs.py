@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import quality_rules, sharding, source_mixing, token_counts
+from tripyard.llm import personal_data, quality_rules, secret_scan, sharding, source_mixing, token_counts
 from tripyard.llm.texts import stored
 
 
@@ -68,3 +68,13 @@ def judge_document_quality(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "failed_rule",
     )
+
+
+def scan_document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of every document; each document counts as a repository and its source as the owner."""
+    return secret_scan.scan_secrets(_table(spark, root, "documents"))
+
+
+def scan_document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """E-mail addresses, IP addresses, card and phone numbers of every document."""
+    return personal_data.scan_personal_data(_table(spark, root, "documents"))

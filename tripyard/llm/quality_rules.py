@@ -153,6 +153,9 @@ def _grow(table: dict[str, np.ndarray], poor: np.ndarray, most: int, barred: set
                         best, best_gain = Condition(rate, above, float(value)), gain
         if best is None:
             break
+        values = table[best.rate][inside]
+        between = (values[values <= best.value].max() + values[values > best.value].min()) / 2
+        best = Condition(best.rate, best.above, float(between))
         rule += (best,)
         inside &= best.holds(table)
     return rule
