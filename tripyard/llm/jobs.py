@@ -12,8 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import personal_data, quality_rules, secret_scan, sharding, source_mixing, token_counts
-from tripyard.llm.texts import stored
+from tripyard.llm import (
+    compression_quality,
+    context_mixing,
+    personal_data,
+    quality_rules,
+    secret_scan,
+    sharding,
+    source_mixing,
+    token_counts,
+)
+from tripyard.llm.texts import remainder, stored
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -78,3 +87,20 @@ def scan_document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def scan_document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """E-mail addresses, IP addresses, card and phone numbers of every document."""
     return personal_data.scan_personal_data(_table(spark, root, "documents"))
+
+
+def score_document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's chance of being good text, learned without a fixed quarter of the ids."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    labels = _table(spark, root, "labels").where(remainder("doc_id", 4) != 2)
+    model = compression_quality.learn_quality(docs, labels)
+    return compression_quality.with_quality_score(docs, model).select(
+        "doc_id", (remainder("doc_id", 4) == 2).alias("held_out"), "score", "predicted"
+    )
+
+
+def score_document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's log10 probability, learned without a fixed seventh of the ids."""
+    held_out = remainder("doc_id", 7) == 2
+    docs = _table(spark, root, "documents").select("doc_id", held_out.alias("held_out"), "lang", "text")
+    return context_mixing.score_texts(docs, ~F.col("held_out"), group="lang").drop("lang")
