@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tripyard.llm import (
     compression_quality,
     context_mixing,
+    jaccard_join,
     personal_data,
     quality_rules,
     secret_scan,
@@ -104,3 +105,10 @@ def score_document_likelihood(spark: SparkSession, root: str) -> DataFrame:
     held_out = remainder("doc_id", 7) == 2
     docs = _table(spark, root, "documents").select("doc_id", held_out.alias("held_out"), "lang", "text")
     return context_mixing.score_texts(docs, ~F.col("held_out"), group="lang").drop("lang")
+
+
+def join_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's component of texts that share nine tenths of their three-word shingles."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    copies = jaccard_join.near_copies(docs, width=3, percent=90, name="join-near-copies")
+    return jaccard_join.with_component(copies).select("doc_id", "n_shingles", "component_id")
