@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tripyard.llm import (
     compression_quality,
     context_mixing,
+    decontamination,
     jaccard_join,
     personal_data,
     quality_rules,
@@ -112,3 +113,8 @@ def join_near_copies(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents").select("doc_id", "text")
     copies = jaccard_join.near_copies(docs, width=3, percent=90, name="join-near-copies")
     return jaccard_join.with_component(copies).select("doc_id", "n_shingles", "component_id")
+
+
+def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Each document that holds a benchmark item, with the item: a row for each such pair."""
+    return decontamination.find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))

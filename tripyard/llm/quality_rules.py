@@ -237,3 +237,9 @@ def judge_quality(docs: DataFrame, rules: list[Rule]) -> DataFrame:
         .withColumn("failed_rule", rules_column(rules))
         .withColumn("kept", ~F.col("base_failed") & F.col("failed_rule").isNull())
     )
+
+
+def keep_good(docs: DataFrame, rules: list[Rule]) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with their columns as they are."""
+    judged = judge_quality(docs.select("text", F.struct("*").alias("_row")), rules)
+    return judged.where("kept").select("_row.*")

@@ -127,5 +127,6 @@ def mix_documents(docs: DataFrame, name: str = "mixing", **targets: object) -> D
         docs.select("source", word_count().alias("size"), ticket("doc_id", "text").alias("ticket")), name
     )
     cuts = mixing_cuts(tickets, source_targets(tickets, **targets), name)
-    taken = with_copies(docs, cuts, ticket("doc_id", "text")).where("mix_copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select(*docs.columns)
+    rows = docs.select("source", ticket("doc_id", "text").alias("_ticket"), F.struct("*").alias("_row"))
+    taken = with_copies(rows, cuts, F.col("_ticket")).where("mix_copies > 0")
+    return taken.select("_row", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select("_row.*")
