@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.texts import encoded, labelled_sample
+from tripyard.llm.texts import encoded, in_small_batches, labelled_sample
 
 SAMPLE_ROWS = 8_000
 PART_BYTES = 512
@@ -128,5 +128,6 @@ def with_quality_score(docs: DataFrame, model: QualityModel | None, keep_from: f
             measured = np.array([sizes.measure(encoded(t)) for t in texts]).reshape(-1, 3)
             yield pd.Series(model.scores(measured))
 
+    in_small_batches(docs)
     scores = F.lit(0.5) if model is None else F.pandas_udf(score, "double")("text")
     return docs.withColumn("score", scores).withColumn("predicted", (F.col("score") >= keep_from).cast("int"))

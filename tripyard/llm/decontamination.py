@@ -18,7 +18,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil, log
 
@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.texts import UPPER_TO_LOWER, encoded
+from tripyard.llm.texts import UPPER_TO_LOWER, encoded, in_small_batches
 
 THRESHOLD = 0.7
 RARE_SHARE = 0.35
@@ -206,6 +206,7 @@ def item_indexes(items: DataFrame, docs: DataFrame, sample_docs: int = 500) -> I
 
 def leaks_column(index: ItemIndex, docs: DataFrame) -> Column:
     """The items of an index that each text of ``docs`` holds, as an array of ``LEAK``."""
+    in_small_batches(docs)
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def found(texts: pd.Series) -> pd.Series:
@@ -214,20 +215,15 @@ def leaks_column(index: ItemIndex, docs: DataFrame) -> Column:
     return F.pandas_udf(found, f"array<{LEAK}>")("text")
 
 
-def _for_each_part(docs: DataFrame, items: DataFrame, use: Callable[[DataFrame, Column], DataFrame]) -> list[DataFrame]:
-    return [use(docs, leaks_column(index, docs)) for index in item_indexes(items, docs)]
-
-
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """One row for each document and test item in it: ``doc_id`` and the fields of ``LEAK``.
 
     Null and empty texts and items hold nothing.  Rows that repeat are searched
     and reported each.  Without items the result is empty.
     """
-    none = docs.limit(0).select("doc_id", F.lit(None).cast(LEAK).alias("leak"))
-    found = none
-    for part in _for_each_part(docs, items, lambda d, leaks: d.select("doc_id", F.explode(leaks).alias("leak"))):
-        found = found.union(part)
+    found = docs.limit(0).select("doc_id", F.lit(None).cast(LEAK).alias("leak"))
+    for index in item_indexes(items, docs):
+        found = found.union(docs.select("doc_id", F.explode(leaks_column(index, docs)).alias("leak")))
     return found.select("doc_id", "leak.*")
 
 

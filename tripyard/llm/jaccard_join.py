@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm.components import connected_components
-from tripyard.llm.texts import UPPER_TO_LOWER, broadcast_if_small, encoded, stored
+from tripyard.llm.texts import UPPER_TO_LOWER, broadcast_if_small, encoded, in_small_batches, stored
 
 BLOCK = 512
 GROUP = 32
@@ -234,7 +234,7 @@ def text_sets(docs: DataFrame, width: int, like: Likeness) -> DataFrame:
         )
 
     made = F.pandas_udf(frame, "node long, n long, keys array<long>")("text")
-    return docs.select("doc_id", row_key(), made.alias("s")).select(
+    return in_small_batches(docs).select("doc_id", row_key(), made.alias("s")).select(
         "doc_id", "row_key", "s.node", F.col("s.n").alias("n_shingles"), "s.keys"
     )
 

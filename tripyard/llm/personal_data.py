@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.texts import span_digest, span_text, stored
+from tripyard.llm.texts import in_small_batches, span_digest, span_text, stored
 
 KINDS = ("email", "ip", "card", "phone")
 LABELS = len(KINDS) + 1  # 0 is none
@@ -227,7 +227,7 @@ def scan_personal_data(docs: DataFrame, sure: float = 0.9, name: str = "personal
     and empty texts have no spans.  Rows that repeat are scanned and returned each.
     """
     scanned = stored(
-        docs.select("doc_id", found_personal_data("text").alias("found")).select("doc_id", "found.*"), name
+        in_small_batches(docs).select("doc_id", found_personal_data("text").alias("found")).select("doc_id", "found.*"), name
     )
     field = train_field(scanned.where(F.size("labels") > 0).select("labels", "forms", "keys"))
 

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.texts import encoded, labelled_sample
+from tripyard.llm.texts import encoded, in_small_batches, labelled_sample
 
 SAMPLE_ROWS = 20_000
 
@@ -207,7 +207,7 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = S
 
     Documents that fail the fixed rules teach nothing and are left out.
     """
-    sample = labelled_sample(docs, labels, "quality", sample_rows)
+    sample = labelled_sample(in_small_batches(docs), labels, "quality", sample_rows)
     rates = (
         sample.select("quality", counted("text").alias("c"))
         .select("quality", "c.*")
@@ -229,7 +229,8 @@ def judge_quality(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """
     names = [*COUNTS, "base_failed", "failed_rule", "kept"]
     return (
-        docs.drop(*names)
+        in_small_batches(docs)
+        .drop(*names)
         .withColumn("_counts", counted("text"))
         .select("*", "_counts.*")
         .drop("_counts")

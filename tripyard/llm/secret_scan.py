@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.texts import broadcast_if_small, encoded, span_digest, stored
+from tripyard.llm.texts import broadcast_if_small, encoded, in_small_batches, span_digest, stored
 
 KINDS = ("assign", "access", "hex", "bare")
 
@@ -116,13 +116,15 @@ def scan_secrets(
     and returned each.
     """
     scanned = stored(
-        docs.select(
+        in_small_batches(docs)
+        .select(
             "doc_id",
             F.col(repository).cast("string").alias("repository"),
             F.col(owner).cast("string").alias("owner"),
             F.monotonically_increasing_id().alias("row"),
             found_secrets("text").alias("found"),
-        ).select("doc_id", "repository", "owner", "row", "found.*"),
+        )
+        .select("doc_id", "repository", "owner", "row", "found.*"),
         name,
     )
     candidates = (

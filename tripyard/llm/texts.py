@@ -36,6 +36,19 @@ def encoded(text: str | None) -> bytes:
     return text.encode("utf-8", "surrogatepass") if text else b""
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, with the session set to send Python workers at most 500 rows at once instead of Spark's 10,000.
+
+    Thousands of long texts in one Arrow batch take hundreds of megabytes in the
+    executor and again in its Python worker.  A smaller setting stays as it is.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get(setting)) <= 500:
+        conf.set(setting, "500")
+    return docs
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """``frame`` written once to the session's shared folder and read back, so that later steps don't recompute it."""
     folder = job_folder(frame.sparkSession, name)

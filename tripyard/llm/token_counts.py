@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.llm.texts import in_small_batches
+
 BATCH_CHARS = 1_000_000
 PART_CHARS = 20_000
 
@@ -90,6 +92,7 @@ def with_token_counts(docs: DataFrame, model_file: str, limit: int = 4096) -> Da
     0 bytes and 0 tokens.  Columns that already have these names are replaced.
     The vocabulary file is read once by the session and sent to the workers.
     """
+    in_small_batches(docs)
     model, kind = Path(model_file).read_bytes(), Path(model_file).suffix
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
