@@ -98,17 +98,21 @@ class Likeness:
         """Segments for pairs whose larger set has ``low`` to ``high - 1`` shingles, and how many may be empty.
 
         Linked sets differ in D shingles at most, so with D + 1 + spare segments
-        more than ``spare`` are equal.
+        more than ``spare`` are equal.  Few sets should have more empty segments
+        than that; very small sets can't all be helped.
         """
         differ = 2 * (high - 1) * (100 - self.percent) // (100 + self.percent)
         smallest = -(-low * self.percent // 100)
-        spare = 0
-        while True:
+        best, best_margin = (differ + 1, 0), 0.0
+        for spare in range(differ + 8):
             count = differ + 1 + spare
             empty = count * (1 - 1 / count) ** smallest
-            if spare + 0.5 >= empty + 2 * sqrt(empty):
+            margin = (spare + 0.5 - empty) / sqrt(empty + 1e-9)
+            if margin >= 2:
                 return count, spare
-            spare += 1
+            if margin > best_margin:
+                best, best_margin = (count, spare), margin
+        return best
 
 
 def _size_classes(size: int, like: Likeness) -> Iterator[tuple[int, int]]:

@@ -193,7 +193,8 @@ def train_field(words: DataFrame, most_forms: int = 5000) -> Field:
             own = np.asarray(own, np.int64)
             np.add.at(table[0], (own[:-1], own[1:]), 1)
             for i, j in repeats(list(own_keys)):
-                table[1, own[i], own[j]] += 1
+                # A repeat that the patterns label in one place alone says nothing: the other may be missed.
+                table[1, own[i], own[j]] += (own[i] > 0) == (own[j] > 0)
             return table.ravel()
 
         return pd.Series([counts(a, b) for a, b in zip(labels, keys)])
