@@ -1,27 +1,13 @@
-"""Shared fixtures: one local Spark session, the test tables and a DuckDB oracle."""
+"""Shared fixtures: one local Spark session and a scratch folder."""
 
 from __future__ import annotations
 
-import collections
-import datetime as dt
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("trip_records", "trip_records_early", "file_deliveries", "csv_drop_lines")
-
-
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def tables_root(name: str) -> str:
-    return os.path.join(data_dir(), name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -45,36 +31,3 @@ def spark():
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="tripyard-case-")
-
-
-def duck(root: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float) and math.isnan(v):
-        return "NaN"
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    return v
-
-
-def rows_of(df) -> collections.Counter:
-    return collections.Counter(tuple(_norm(v) for v in r) for r in df.collect())
-
-
-def sql_rows(con, sql: str):
-    rel = con.sql(sql)
-    return rel.columns, collections.Counter(tuple(_norm(v) for v in r) for r in rel.fetchall())
-
-
-def assert_same_as_sql(df, con, sql: str):
-    cols, expected = sql_rows(con, sql)
-    assert df.columns == cols
-    got = rows_of(df)
-    assert got == expected, (list((got - expected).items())[:3], list((expected - got).items())[:3])

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from builders import trip, trips
-from conftest import tables_root
+from sql_compare import tables_root
 from tripyard.cli import build_parser, main, ready_made_jobs
 from tripyard.sources.parquet import source_file
 

@@ -119,7 +119,7 @@ def test_write_partitioned_replaces_whole_dataset(spark, scratch_dir):
     second = trips(spark, [trip(pickup_datetime=ts("2022-08-01 00:00:00"))])
     datasets.write_partitioned(clean_trips_event_time(second, with_row_id=False), out)
     assert [r.trip_month for r in spark.read.parquet(out).collect()] == ["August"]
-    assert not glob.glob(f"{out}/trip_month=July")
+    assert spark.read.parquet(f"{out}/trip_month=July").count() == 0
 
 
 def test_write_table_save_modes(spark, scratch_dir):

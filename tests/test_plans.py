@@ -7,7 +7,7 @@ import io
 
 from pyspark.sql import functions as F
 
-from conftest import tables_root
+from sql_compare import tables_root
 from tripyard.jobs.tables import file_deliveries, trip_records
 from tripyard.operators import reports as rep
 from tripyard.operators.cleaning import clean_trips

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck, rows_of, sql_rows, tables_root
+from sql_compare import duck, rows_of, sql_rows, tables_root
 from tripyard.jobs import cleaning, lake, reports
 from tripyard.jobs.sqltext import CURRENT_ROWS_CTE, cleaned_select_sql
 

@@ -1,16 +1,18 @@
 """Partitioned Parquet datasets and catalog tables.
 
-Month-at-a-time reruns use dynamic partition overwrite, which replaces only
-the partitions that receive rows and commits them when the job succeeds, so
-a failed or stopped job leaves every month either as before or replaced
-whole.  A month that must end empty is overwritten at its own path.
+Datasets are replaced by dynamic partition overwrite, which swaps in the
+partitions that receive rows when the job has succeeded, so a failed job leaves
+the old rows.  Partitions that must end empty are cleared after that.  A table
+is replaced by a new one that takes its name once it is written.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from tripyard.operators.partitioning import cap_files_per_partition, rebalance
@@ -50,31 +52,49 @@ def write_months(
 def write_month_overwrite(df: DataFrame, root: str, year: int, month: int) -> int:
     """Replace month (``year``, ``month``) of a year/month-partitioned dataset with ``df``'s rows.
 
-    Every other month is left as it was.  An empty ``df`` leaves the month
-    empty rather than keeping its old rows, because the month's folder is
-    overwritten as a whole.  Returns the number of rows written.
+    Every other month is left as it was, and so is this one if the job fails.  A
+    row of another month fails it.  An empty ``df`` leaves the month empty rather
+    than keeping its old rows.  Returns the number of rows written.
     """
-    rows = df.where((F.col(BATCH_YEAR) == year) & (F.col(BATCH_MONTH) == month)).drop(BATCH_YEAR, BATCH_MONTH)
-    obs = Observation("month_rows")
-    path = f"{root.rstrip('/')}/{BATCH_YEAR}={year}/{BATCH_MONTH}={month}"
-    rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(obs.get["rows"])
+    own = F.col(BATCH_YEAR).eqNullSafe(F.lit(year)) & F.col(BATCH_MONTH).eqNullSafe(F.lit(month))
+    refused = F.raise_error(F.lit(f"a row belongs to another month than {year}-{month:02d}")).cast("int")
+    rows = df.withColumn(BATCH_MONTH, F.when(own, F.col(BATCH_MONTH)).otherwise(refused))
+    written = write_months(rows, root)["rows"]
+    if not written:
+        path = f"{root.rstrip('/')}/{BATCH_YEAR}={year}/{BATCH_MONTH}={month}"
+        df.limit(0).drop(BATCH_YEAR, BATCH_MONTH).write.mode("overwrite").parquet(path)
+    return written
 
 
 def write_partitioned(df: DataFrame, root: str, by: str = "trip_month") -> None:
     """Replace the whole dataset at ``root`` with ``df``, one partition folder per value of ``by``.
 
-    Null values get their own folder.  The overwrite is static, so earlier
-    partitions absent from ``df`` are gone afterwards.  Rows are rebalanced
-    on ``by`` so each value is written by as few tasks as its size needs.
+    Null values get their own folder.  Partitions that get no rows are cleared
+    once the new ones are in place, so a failed job leaves all old rows.  Rows
+    are rebalanced on ``by`` so each value is written by as few tasks as its size
+    needs.
     """
+    spark = df.sparkSession
+    before = _files(df, root)
     (
         rebalance(df, by)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy(by)
         .parquet(root)
     )
+    # Dynamic overwrite removed the old files of every partition that got rows.
+    for folder in {f.rpartition("/")[0] for f in before & _files(df, root)}:
+        spark.createDataFrame([], df.drop(by).schema).write.mode("overwrite").parquet(unquote(folder))
+
+
+def _files(df: DataFrame, root: str) -> set[str]:
+    """Data files of the dataset at ``root``, as URLs; none if there is no dataset yet."""
+    spark = df.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return set()
+    return set(spark.read.schema(df.schema).parquet(root).inputFiles())
 
 
 def write_table(
@@ -83,16 +103,34 @@ def write_table(
     """Write ``df`` to catalog table ``name`` under a save mode.
 
     ``errorifexists`` (the default) fails on an existing table and leaves it
-    unchanged, ``overwrite`` replaces its rows, ``append`` adds rows and
-    ``ignore`` leaves an existing table untouched.  ``path`` makes the table
-    external at that location.
+    unchanged, ``overwrite`` replaces it, ``append`` adds rows and ``ignore``
+    leaves an existing table untouched.  ``path`` makes the table external at
+    that location; a table that replaces one gets a new folder beside it, and the
+    old folder is left to its owner.
     """
     if mode not in SAVE_MODES:
         raise ValueError(f"unknown save mode {mode!r}; expected one of {', '.join(SAVE_MODES)}")
-    writer = df.write.format(fmt).mode(mode)
+    _save(df.write.format(fmt), df, name, mode, path)
+
+
+def _save(writer: DataFrameWriter, df: DataFrame, name: str, mode: str, path: str | None) -> None:
+    """Save a table; an existing one is replaced only after its successor is complete."""
+    spark = df.sparkSession
+    replaces = mode == "overwrite" and spark.catalog.tableExists(name)
+    suffix = uuid.uuid4().hex[:12]
     if path is not None:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
+        writer = writer.option("path", f"{path.rstrip('/')}-{suffix}" if replaces else path)
+    if not replaces:
+        writer.mode(mode).saveAsTable(name)
+        return
+    successor = f"{name}_{suffix}"
+    writer.mode("errorifexists").saveAsTable(successor)
+    spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
+    if path is None and any(c.isPartition for c in spark.catalog.listColumns(name)):
+        # The rename moved the table's folder, which its partitions still name as it was.
+        spark.sql(f"MSCK REPAIR TABLE {name} DROP PARTITIONS")
+        spark.sql(f"MSCK REPAIR TABLE {name} ADD PARTITIONS")
 
 
 def load_clustered_table(
@@ -106,13 +144,5 @@ def load_clustered_table(
     split over several files of the advisory size while small values get
     one file each, and sorted within each file.
     """
-    (
-        rebalance(df, cluster_by)
-        .sortWithinPartitions(cluster_by)
-        .write.format(fmt)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .options(**({"path": path} if path is not None else {}))
-        .partitionBy(cluster_by)
-        .saveAsTable(name)
-    )
+    rows = rebalance(df, cluster_by).sortWithinPartitions(cluster_by)
+    _save(rows.write.format(fmt).partitionBy(cluster_by), df, name, "overwrite", path)
