@@ -9,11 +9,14 @@ different sets count, none by chance.
    both.  Each set is filed under its segments' contents, and the smallest set
    filed under a content leads all others there.  So linked sets share a leader,
    while texts that share a passage and little else don't meet.
-2. Token-group matrix.  The sets under a leader are split into small groups of
+2. Outlines.  Sets also meet by chance.  An outline counts a set's shingles by
+   range of hash, and two sets differ at least as much as their outlines do.  A
+   set moves on only if its outline allows a link to another one of its group.
+3. Token-group matrix.  The sets under a leader are split into small groups of
    similar ones, and each group stores the union of its shingles.  A set's
    overlap with the union bounds its overlap with every member.  Only groups
    whose bound allows a link are opened.
-3. Links become components.  Within a group, sets that are connected already
+4. Links become components.  Within a group, sets that are connected already
    aren't compared again.
 
 A leader with very many sets gets blocks of bounded size, and each pair of
@@ -157,6 +160,29 @@ def set_name(tokens: np.ndarray) -> int | None:
     return int(_mixed(_mixed(tokens + _M).sum(keepdims=True) + np.uint64(len(tokens)))[0].astype(np.int64))
 
 
+def outline(tokens: np.ndarray) -> bytes:
+    """Counts of a set's hashes in equal ranges, four to eight in each on average, as bytes of at most 255."""
+    bits = max(3, (len(tokens) // 4).bit_length() - 1)
+    counts = np.bincount((tokens >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def may_link(sizes: np.ndarray, outlines: list[bytes], like: Likeness) -> np.ndarray:
+    """Whether each set's outline allows a link to any other set given; true for all that have one."""
+    ranges = min(map(len, outlines))
+    counts = np.stack([np.frombuffer(o, np.uint8).reshape(ranges, -1).sum(axis=1, dtype=np.int32) for o in outlines])
+    found = np.zeros(len(sizes), bool)
+    for k in range(len(sizes)):
+        if not found[k]:
+            apart = np.abs(counts - counts[k]).sum(axis=1)
+            near = like.links((sizes + sizes[k] - apart) // 2, sizes, sizes[k])
+            near[k] = False
+            if near.any():
+                found |= near
+                found[k] = True
+    return found
+
+
 def group_links(sets: list[np.ndarray], like: Likeness) -> list[tuple[int, int]]:
     """Links that connect all sets that any links connect, found through a token-group matrix."""
     n = len(sets)
@@ -206,26 +232,39 @@ def group_links(sets: list[np.ndarray], like: Likeness) -> list[tuple[int, int]]
     return links
 
 
-def _linked_groups(batches: Iterable[pd.DataFrame], like: Likeness) -> Iterator[pd.DataFrame]:
-    """Links of each run of rows with equal ``leader``, ``low`` and ``high``."""
+def _groups(batches: Iterable[pd.DataFrame], *values: str) -> Iterator[tuple[tuple[int, int, int], dict[int, tuple]]]:
+    """Each run of rows with equal ``leader``, ``low`` and ``high``, with the columns ``values`` by node."""
     key, members = None, {}
-
-    def found() -> pd.DataFrame:
-        nodes = list(members)
-        pairs = group_links([members[x] for x in nodes], like)
-        return pd.DataFrame([(nodes[i], nodes[j]) for i, j in pairs], columns=["u", "v"], dtype="int64")
-
     for batch in batches:
-        for leader, low, high, node, tokens in zip(*(batch[c] for c in ("leader", "low", "high", "node", "tokens"))):
+        for leader, low, high, node, *x in zip(*(batch[c] for c in ("leader", "low", "high", "node", *values))):
             if (leader, low, high) != key:
-                yield found()
+                if members:
+                    yield key, members
                 key, members = (leader, low, high), {}
-            members[node] = np.asarray(tokens).view(np.uint64)
-    yield found()
+            members[node] = x
+    if members:
+        yield key, members
+
+
+def _possible_groups(batches: Iterable[pd.DataFrame], like: Likeness) -> Iterator[pd.DataFrame]:
+    """The rows of each group whose outlines allow a link."""
+    for key, members in _groups(batches, "n_shingles", "outline"):
+        sizes, outlines = zip(*members.values())
+        near = may_link(np.array(sizes, np.int64), list(outlines), like)
+        nodes = np.fromiter(members, np.int64, len(members))[near]
+        yield pd.DataFrame({"leader": key[0], "low": key[1], "high": key[2], "node": nodes})
+
+
+def _linked_groups(batches: Iterable[pd.DataFrame], like: Likeness) -> Iterator[pd.DataFrame]:
+    """Links within each group."""
+    for _, members in _groups(batches, "tokens"):
+        nodes = list(members)
+        pairs = group_links([np.asarray(x).view(np.uint64) for x, in members.values()], like)
+        yield pd.DataFrame([(nodes[i], nodes[j]) for i, j in pairs], columns=["u", "v"], dtype="int64")
 
 
-def text_sets(docs: DataFrame, width: int, like: Likeness) -> DataFrame:
-    """``doc_id``, ``row_key``, ``node`` (the set's hash), ``n_shingles`` and ``keys`` of each row."""
+def text_sets(docs: DataFrame, width: int) -> DataFrame:
+    """``doc_id``, ``row_key``, ``node`` (the set's hash), ``n_shingles`` and ``outline`` of each row."""
 
     def frame(texts: pd.Series) -> pd.DataFrame:
         sets = [shingle_set(t, width) for t in texts]
@@ -233,13 +272,13 @@ def text_sets(docs: DataFrame, width: int, like: Likeness) -> DataFrame:
             {
                 "node": pd.array([set_name(s) for s in sets], dtype="Int64"),
                 "n": [len(s) for s in sets],
-                "keys": [filing_keys(s, like).view(np.int64) for s in sets],
+                "outline": [outline(s) for s in sets],
             }
         )
 
-    made = F.pandas_udf(frame, "node long, n long, keys array<long>")("text")
+    made = F.pandas_udf(frame, "node long, n long, outline binary")("text")
     return in_small_batches(docs).select("doc_id", row_key(), made.alias("s")).select(
-        "doc_id", "row_key", "s.node", F.col("s.n").alias("n_shingles"), "s.keys"
+        "doc_id", "row_key", "s.node", F.col("s.n").alias("n_shingles"), "s.outline"
     )
 
 
@@ -248,22 +287,60 @@ def row_key():
     return F.xxhash64("doc_id", "text").alias("row_key")
 
 
+def _filed(docs: DataFrame, width: int, like: Likeness) -> DataFrame:
+    """``node`` and ``key``: every set under each of its filing keys.
+
+    The keys take more room than the texts, so they are computed where they are
+    needed and never stored.
+    """
+
+    def frame(texts: pd.Series) -> pd.DataFrame:
+        sets = [shingle_set(t, width) for t in texts]
+        return pd.DataFrame(
+            {
+                "node": pd.array([set_name(s) for s in sets], dtype="Int64"),
+                "keys": [filing_keys(s, like).view(np.int64) for s in sets],
+            }
+        )
+
+    made = F.pandas_udf(frame, "node long, keys array<long>")("text")
+    return in_small_batches(docs).select(made.alias("s")).select("s.node", F.explode("s.keys").alias("key"))
+
+
+def _by_group(rows: DataFrame) -> DataFrame:
+    return rows.repartition("leader", "low", "high").sortWithinPartitions("leader", "low", "high")
+
+
 def set_links(docs: DataFrame, sets: DataFrame, width: int, like: Likeness, name: str) -> DataFrame:
     """``u`` and ``v``: links between different sets that connect all that links connect."""
-    filed = sets.select("node", F.explode("keys").alias("key"))
+    filed = _filed(docs, width, like)
     shared = stored(
         filed.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("_last")).where("leader < _last"),
         f"{name}-keys",
     ).drop("_last")
     led = stored(filed.join(broadcast_if_small(shared), "key").select("leader", "node").distinct(), f"{name}-groups")
     blocks = led.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    own, other = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.col("_other")
+    dealt = (
+        led.join(blocks, "leader")
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("leader", "node", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
+    )
     # One row stands for each set, and only its text is read again.
-    chosen = (
-        sets.select("node", "row_key")
-        .join(broadcast_if_small(led.select("node").distinct()), "node")
+    one_each = (
+        sets.join(broadcast_if_small(led.select("node").distinct()), "node")
         .groupBy("node")
-        .agg(F.min("row_key").alias("row_key"))
+        .agg(F.min(F.struct("row_key", "n_shingles", "outline")).alias("_row"))
+        .select("node", "_row.*")
+    )
+    one_each = stored(one_each, f"{name}-outlines")
+    possible = stored(
+        _by_group(dealt.join(one_each.drop("row_key"), "node")).mapInPandas(
+            lambda batches: _possible_groups(batches, like), "leader long, low int, high int, node long"
+        ),
+        f"{name}-possible",
     )
+    chosen = one_each.select("node", "row_key").join(possible.select("node").distinct(), "node", "left_semi")
     chosen = stored(chosen, f"{name}-chosen")
 
     def tokens(texts: pd.Series) -> pd.Series:
@@ -274,17 +351,8 @@ def set_links(docs: DataFrame, sets: DataFrame, width: int, like: Likeness, name
         .join(broadcast_if_small(chosen), "row_key")
         .select("node", F.pandas_udf(tokens, "array<long>")("text").alias("tokens"))
     )
-    own, other = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.col("_other")
-    dealt = (
-        led.join(blocks, "leader")
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("leader", "node", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
-    )
-    return (
-        dealt.join(contents, "node")
-        .repartition("leader", "low", "high")
-        .sortWithinPartitions("leader", "low", "high")
-        .mapInPandas(lambda batches: _linked_groups(batches, like), "u long, v long")
+    return _by_group(contents.join(broadcast_if_small(possible), "node")).mapInPandas(
+        lambda batches: _linked_groups(batches, like), "u long, v long"
     )
 
 
@@ -296,9 +364,9 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, name: str =
     no set, a null root and no links.  Rows that repeat are returned each.
     """
     like = Likeness(percent)
-    sets = stored(text_sets(docs, width, like), f"{name}-sets")
+    sets = stored(text_sets(docs, width), f"{name}-sets")
     roots = connected_components(set_links(docs, sets, width, like, name), f"{name}-links")
-    return sets.drop("keys").join(broadcast_if_small(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return sets.drop("outline").join(broadcast_if_small(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
 def with_component(copies: DataFrame) -> DataFrame:
