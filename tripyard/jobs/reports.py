@@ -284,20 +284,57 @@ FROM counts
 """
 
 
+def zone_pair_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Current trips per batch month and pair of pickup and drop-off zones."""
+    return rep.zone_pair_flows(trip_records(spark, root), file_deliveries(spark, root))
+
+
+ZONE_PAIR_FLOWS_SQL = f"""
+WITH {CURRENT_ROWS_CTE}
+SELECT batch_year, batch_month, pu_location_id, do_location_id, CAST(count(*) AS BIGINT) AS trips
+FROM current_rows GROUP BY ALL
+"""
+
+
+def wait_times_by_zone_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Typical and long waits from request to pickup, per pickup zone and hour of request."""
+    return rep.wait_times_by_zone_hour(trip_records(spark, root), file_deliveries(spark, root))
+
+
+WAIT_TIMES_BY_ZONE_HOUR_SQL = f"""
+WITH {CURRENT_ROWS_CTE},
+waits AS (
+  SELECT pu_location_id, CAST(hour(request_datetime) AS INTEGER) AS request_hour,
+         CAST(floor((epoch_us(pickup_datetime) - epoch_us(request_datetime)) / 1000000.0) AS BIGINT) AS wait
+  FROM current_rows WHERE request_datetime IS NOT NULL AND pickup_datetime IS NOT NULL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY pu_location_id, request_hour ORDER BY wait) AS rn,
+         count(*) OVER (PARTITION BY pu_location_id, request_hour) AS n
+  FROM waits
+)
+SELECT pu_location_id, request_hour, CAST(count(*) AS BIGINT) AS trips,
+       min(wait) FILTER (2 * rn >= n) AS median_wait, min(wait) FILTER (10 * rn >= 9 * n) AS p90_wait
+FROM ranked GROUP BY pu_location_id, request_hour
+"""
+
+
 def fare_summary_by_provider(spark: SparkSession, root: str) -> DataFrame:
     """Current trips and exact money totals per batch month and provider of the report year."""
     return rep.fare_summary_by_provider(trip_records(spark, root), file_deliveries(spark, root), REPORT_YEAR)
 
 
-_MONEY_SUMS = ",\n       ".join(
-    f"sum(CAST(CASE WHEN {c} IS NULL OR isnan({c}) THEN 0 ELSE {c} END AS DECIMAL(18, 2))) AS {c}"
-    for c in rep.MONEY_COLUMNS
-)
+_AMOUNTS = {
+    c: f"TRY_CAST(CASE WHEN {c} IS NULL OR isnan({c}) THEN 0 ELSE {c} END AS DECIMAL(28, 2))" for c in rep.MONEY_COLUMNS
+}
+_MONEY_SUMS = ",\n       ".join(f"sum({amount}) AS {c}" for c, amount in _AMOUNTS.items())
+_LEFT_OUT = " + ".join(f"count(*) FILTER ({amount} IS NULL)" for amount in _AMOUNTS.values())
 FARE_SUMMARY_BY_PROVIDER_SQL = f"""
 WITH {CURRENT_ROWS_CTE}
 SELECT batch_month AS month_num, {month_name_sql('batch_month')} AS trip_month, {provider_sql()} AS service_name,
        CAST(count(*) AS BIGINT) AS trips,
-       {_MONEY_SUMS}
+       {_MONEY_SUMS},
+       CAST({_LEFT_OUT} AS BIGINT) AS left_out
 FROM current_rows WHERE batch_year = {REPORT_YEAR}
 GROUP BY 1, 2, 3
 """

@@ -75,18 +75,24 @@ def fill_flags(df: DataFrame, columns: Sequence[str] = FLAG_COLUMNS, value: str
     return df.na.fill(value, subset=list(columns))
 
 
-def clean_trips(df: DataFrame, spread: int | None = None) -> DataFrame:
+def clean_trips(
+    df: DataFrame,
+    spread: int | None = None,
+    provider_names: Mapping[str, str] = PROVIDER_NAMES,
+    month_names: Sequence[str] = MONTH_NAMES,
+) -> DataFrame:
     """Production cleaning: dates, provider, batch-month label, fills, timestamps dropped.
 
     ``spread`` optionally round-robins the rows over that many partitions
     first; it is off by default because the cleaning itself needs no shuffle.
+    ``provider_names`` (by licence code) and ``month_names`` give the labels.
     """
     if spread:
         df = df.repartition(spread)
     return (
         df.transform(derive_dates)
-        .transform(label_provider)
-        .transform(label_batch_month)
+        .transform(label_provider, names=provider_names)
+        .transform(label_batch_month, names=month_names)
         .transform(drop_timestamps)
         .transform(fill_numeric)
         .transform(fill_flags)

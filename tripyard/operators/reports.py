@@ -266,6 +266,42 @@ def zone_share_by_month(trips: DataFrame, file_deliveries: DataFrame, year: int
     )
 
 
+def zone_pair_flows(trips: DataFrame, file_deliveries: DataFrame) -> DataFrame:
+    """Current trips per batch month, pickup zone and drop-off zone, to see the busiest routes.
+
+    Direction counts, and a null zone is a value of its own.
+    """
+    keys = [BATCH_YEAR, BATCH_MONTH, "pu_location_id", "do_location_id"]
+    return count_current_rows(trips, file_deliveries, [F.col(k) for k in keys]).select(*keys, "trips")
+
+
+def wait_times_by_zone_hour(trips: DataFrame, file_deliveries: DataFrame) -> DataFrame:
+    """Exact median and ninetieth percentile of the wait from request to pickup, per pickup zone and hour of request.
+
+    Waits are whole seconds, rounded down; negative ones count.  A percentile
+    is the smallest wait that at least that share of trips did not exceed.
+    Trips are counted per wait first, so the window sorts one row for each
+    distinct wait of a zone and hour, however many trips a hot zone has.
+    """
+    request = "request_datetime"
+    gap = F.col(PICKUP) - F.col(request)
+    parts = {"DAY": 86_400, "HOUR": 3_600, "MINUTE": 60, "SECOND": 1}
+    seconds = sum(F.extract(F.lit(part), gap) * length for part, length in parts.items())
+    counts = count_current_rows(
+        trips.where(F.col(request).isNotNull() & F.col(PICKUP).isNotNull()),
+        file_deliveries,
+        [F.col("pu_location_id"), F.hour(request).alias("request_hour"), F.floor(seconds).cast("bigint").alias("wait")],
+    )
+    group = Window.partitionBy("pu_location_id", "request_hour")
+    upto = F.sum("trips").over(group.orderBy("wait"))
+    ranked = counts.withColumns({"_upto": upto, "_all": F.sum("trips").over(group)})
+    return ranked.groupBy("pu_location_id", "request_hour").agg(
+        F.sum("trips").alias("trips"),
+        F.min(F.when(F.col("_upto") * 2 >= F.col("_all"), F.col("wait"))).alias("median_wait"),
+        F.min(F.when(F.col("_upto") * 10 >= F.col("_all") * 9, F.col("wait"))).alias("p90_wait"),
+    )
+
+
 # Money measures summed by the fare summary; amounts are whole cents.
 MONEY_COLUMNS = ("base_passenger_fare", "tolls", "tips", "driver_pay")
 
@@ -275,16 +311,19 @@ def fare_summary_by_provider(
 ) -> DataFrame:
     """Per batch month and provider of ``year``: current trips and the sums of the money measures.
 
-    Measures are filled as the cleaning fills them and summed as
-    ``decimal(18,2)``, so totals are exact and do not depend on how the rows
-    are partitioned.
+    Measures are filled as the cleaning fills them and summed as decimals, so
+    totals are exact and do not depend on how the rows are partitioned.
+    ``left_out`` counts the values that no sum holds: infinite ones and those
+    of more than 26 digits before the point.
     """
     rows = fill_numeric(current_rows(trips.where(F.col(BATCH_YEAR) == year), file_deliveries))
-    sums = [F.sum(F.col(c).cast(T.DecimalType(18, 2))).alias(c) for c in money]
+    amounts = {c: F.col(c).try_cast(T.DecimalType(28, 2)) for c in money}
+    sums = [F.sum(amount).alias(c) for c, amount in amounts.items()]
+    sums.append(sum(F.count_if(amount.isNull()) for amount in amounts.values()).alias("left_out"))
     counts = rows.groupBy(F.col(BATCH_MONTH).alias("month_num"), provider_name().alias("service_name")).agg(
         F.count(F.lit(1)).alias("trips"), *sums
     )
-    return _month_rows(counts).select("month_num", "trip_month", "service_name", "trips", *money)
+    return _month_rows(counts).select("month_num", "trip_month", "service_name", "trips", *money, "left_out")
 
 
 def duplicate_rows_profile(trips: DataFrame) -> DataFrame:

@@ -9,14 +9,22 @@ a stop, at any point, simply runs it again and ends with the same dataset.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.operators.cleaning import clean_trips
 from tripyard.plans.landing import ALL_MONTHS, as_years, months_by_year, order_like, require_months
-from tripyard.schema import BATCH_MONTH, BATCH_YEAR, CLEANED_COLUMNS, TRIP_RECORD_SCHEMA, conform_trip_schema
+from tripyard.schema import (
+    BATCH_MONTH,
+    BATCH_YEAR,
+    CLEANED_COLUMNS,
+    MONTH_NAMES,
+    PROVIDER_NAMES,
+    TRIP_RECORD_SCHEMA,
+    conform_trip_schema,
+)
 from tripyard.sinks.datasets import write_month_overwrite, write_months
 from tripyard.sources.parquet import read_dataset, read_partition
 
@@ -49,18 +57,23 @@ def process_year(
     months: Iterable[int] = ALL_MONTHS,
     spread: int | None = None,
     max_files: int | None = None,
+    provider_names: Mapping[str, str] = PROVIDER_NAMES,
+    month_names: Sequence[str] = MONTH_NAMES,
+    skip_missing: bool = False,
 ) -> int:
     """Clean the requested months of batch year ``year`` and replace each one's cleaned output.
 
     Several years can be given; they are cleaned by the same single job.
     All months are resolved before writing: if one has no raw rows the job
-    fails naming it and changes nothing.  Other months and years are left
-    untouched.  Returns the number of rows written.
+    fails naming it and changes nothing.  With ``skip_missing`` it cleans the
+    others and leaves that month's earlier output as it is.  Other months and
+    years are left untouched.  Returns the number of rows written.
     """
     months = sorted(set(months))
     raw = read_raw_year(spark, raw_root, year, months)
-    resolve_months(raw, year, months)
-    cleaned = clean_trips(conform_trip_schema(raw), spread=spread)
+    if not skip_missing:
+        resolve_months(raw, year, months)
+    cleaned = clean_trips(conform_trip_schema(raw), spread, provider_names, month_names)
     return write_months(cleaned, cleaned_root, max_files=max_files)["rows"]
 
 
