@@ -319,10 +319,12 @@ def set_links(docs: DataFrame, sets: DataFrame, width: int, like: Likeness, name
         f"{name}-keys",
     ).drop("_last")
     led = stored(filed.join(broadcast_if_small(shared), "key").select("leader", "node").distinct(), f"{name}-groups")
-    blocks = led.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    # Only leaders of several blocks are looked up, so a leader of very many sets isn't gathered in one task.
+    blocks = led.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("_blocks")).where("_blocks > 1")
     own, other = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.col("_other")
     dealt = (
-        led.join(blocks, "leader")
+        led.join(broadcast_if_small(blocks), "leader", "left")
+        .withColumn("blocks", F.coalesce("_blocks", F.lit(1)))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("leader", "node", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
     )
