@@ -8,7 +8,8 @@ different sets count, none by chance.
    by hash into more segments than they can differ in, some segment is equal in
    both.  Each set is filed under its segments' contents, and the smallest set
    filed under a content leads all others there.  So linked sets share a leader,
-   while texts that share a passage and little else don't meet.
+   while texts that share a passage and little else don't meet.  Most contents
+   belong to one set; a bitmap of the others keeps them out of the second filing.
 2. Outlines.  Sets also meet by chance.  An outline counts a set's shingles by
    range of hash, and two sets differ at least as much as their outlines do.  A
    set moves on only if its outline allows a link to another one of its group.
@@ -32,6 +33,7 @@ from math import sqrt
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +42,9 @@ from tripyard.llm.texts import UPPER_TO_LOWER, broadcast_if_small, encoded, in_s
 
 BLOCK = 512
 GROUP = 32
+# The bitmap of shared filing keys takes 16 MB at every size of input.
+BITMAP_BITS = 27
+BITS_A_ROW = 15
 
 _P = np.uint64(0x9E3779B97F4A7C15)
 _M = np.uint64(0xD6E8FEB86659FD93)
@@ -287,20 +292,41 @@ def row_key():
     return F.xxhash64("doc_id", "text").alias("row_key")
 
 
-def _filed(docs: DataFrame, width: int, like: Likeness) -> DataFrame:
-    """``node`` and ``key``: every set under each of its filing keys.
+def key_bitmap(keys: DataFrame) -> np.ndarray:
+    """A bitmap, as bytes, with the bit of every ``key`` set; its size doesn't depend on the number of keys."""
+    bit = F.col("key").bitwiseAND(F.lit(2**BITMAP_BITS - 1))
+    rows = (
+        keys.groupBy(F.shiftright(bit, BITS_A_ROW).alias("row"))
+        .agg(F.bitmap_construct_agg(bit.bitwiseAND(F.lit(2**BITS_A_ROW - 1))).alias("bits"))
+        .collect()
+    )
+    bitmap = np.zeros((2 ** (BITMAP_BITS - BITS_A_ROW), 2**BITS_A_ROW // 8), np.uint8)
+    for row, bits in rows:
+        bitmap[row] = np.frombuffer(bits, np.uint8)
+    return bitmap.ravel()
+
+
+def in_bitmap(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    """Whether each key's bit is set: true for all keys of the bitmap and, by chance, for some others."""
+    bit = keys & np.uint64(2**BITMAP_BITS - 1)
+    return (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _filed(docs: DataFrame, width: int, like: Likeness, bitmap: Broadcast | None = None) -> DataFrame:
+    """``node`` and ``key``: every set under each of its filing keys, or under those in ``bitmap``.
 
     The keys take more room than the texts, so they are computed where they are
     needed and never stored.
     """
 
+    def keys_of(tokens: np.ndarray) -> np.ndarray:
+        keys = filing_keys(tokens, like)
+        return (keys if bitmap is None else keys[in_bitmap(keys, bitmap.value)]).view(np.int64)
+
     def frame(texts: pd.Series) -> pd.DataFrame:
         sets = [shingle_set(t, width) for t in texts]
         return pd.DataFrame(
-            {
-                "node": pd.array([set_name(s) for s in sets], dtype="Int64"),
-                "keys": [filing_keys(s, like).view(np.int64) for s in sets],
-            }
+            {"node": pd.array([set_name(s) for s in sets], dtype="Int64"), "keys": [keys_of(s) for s in sets]}
         )
 
     made = F.pandas_udf(frame, "node long, keys array<long>")("text")
@@ -313,11 +339,12 @@ def _by_group(rows: DataFrame) -> DataFrame:
 
 def set_links(docs: DataFrame, sets: DataFrame, width: int, like: Likeness, name: str) -> DataFrame:
     """``u`` and ``v``: links between different sets that connect all that links connect."""
-    filed = _filed(docs, width, like)
     shared = stored(
-        filed.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("_last")).where("leader < _last"),
+        _filed(docs, width, like).groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("_last")).where("leader < _last"),
         f"{name}-keys",
     ).drop("_last")
+    # Keys of one set alone are most of all keys; the join would only drop them after a shuffle.
+    filed = _filed(docs, width, like, docs.sparkSession.sparkContext.broadcast(key_bitmap(shared)))
     led = stored(filed.join(broadcast_if_small(shared), "key").select("leader", "node").distinct(), f"{name}-groups")
     # Only leaders of several blocks are looked up, so a leader of very many sets isn't gathered in one task.
     blocks = led.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("_blocks")).where("_blocks > 1")
