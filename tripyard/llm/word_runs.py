@@ -1,9 +1,7 @@
 """Chances of words after the one or two words before them, from counts over a whole corpus.
 
 Texts come as numbered words in batches.  Each batch asks for the counts of its
-words, pairs and triples, and adds its own to them.  Counts are kept by a 56-bit
-hash in as many parts as the corpus needs.  A run that is frequent in a batch
-travels once for that batch, so frequent runs don't crowd one part.
+words, pairs and triples, and for the chances of its words by their spelling.
 
 A text that was counted is judged without the occurrence at hand.  The chances
 are added with weights that depend on how often the words before were seen.
@@ -18,37 +16,34 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.texts import stored
+from tripyard.llm.shared_counts import ASKS, KEY_BITS, PART_KEYS, answers, asks, sums_of, unpacked
 
-KEY_BITS = 56
-PART_WORDS = 2_000_000
 LEVELS = 16
+SPELT = 1_000_000  # units of a log10 chance by spelling
 CHANCES = 4  # by spelling, by the word's own count, after one word, after two words
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
-def packed(values: np.ndarray) -> bytes:
-    """Whole numbers from 0 in as few bytes each as the largest needs."""
-    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
-
-
-def unpacked(data: bytes) -> np.ndarray:
-    """The numbers that ``packed`` was given."""
-    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
-    full = np.zeros((planes.shape[1], 8), np.uint8)
-    full[:, : data[0]] = planes.T
-    return full.view("<u8").ravel().astype(np.int64)
-
-
 def _key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     mixed = (before * _ODD + word) * _MIX
     mixed = (mixed ^ (mixed >> np.uint64(32))) * _ODD
     return mixed ^ (mixed >> np.uint64(29))
 
 
+def hashed(words: list[bytes]) -> np.ndarray:
+    """A hash of each word, the same on every worker."""
+    names = np.empty(len(words), object)
+    names[:] = words
+    return pd.util.hash_array(names, categorize=False)
+
+
+def spelling_keys(words: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """The key of each hashed word's chance by spelling where it stands in the given group."""
+    return _key(groups.astype(np.uint64) + np.uint64(1), words) >> np.uint64(64 - KEY_BITS)
+
+
 class Runs:
     """The words, pairs and triples of a batch: distinct ``keys`` in order, and where each word finds its own.
 
@@ -59,14 +54,15 @@ class Runs:
         self.words, lengths = unpacked(batch["words"]), unpacked(batch["lengths"])
         self.starts = np.cumsum(lengths) - lengths
         self.learned = np.repeat(unpacked(batch["learned"]), lengths)
-        self.spelt = np.frombuffer(batch["spelt"], np.float32)[self.words].astype(float)
-        word = np.frombuffer(batch["hashes"], np.uint64)[self.words]
+        names = hashed(batch["names"].split(b" "))
+        word = names[self.words]
         before, second = np.roll(word, 1), np.roll(word, 2)
         second[self.starts] = word[-1]
         pair = _key(before, word)
         runs = np.concatenate([_key(np.zeros_like(word), word), pair, _key(_key(second, before), word)])
-        self.keys, at = np.unique(runs >> np.uint64(64 - KEY_BITS), return_inverse=True)
-        self.at = at.reshape(3, -1)
+        runs = np.append(runs >> np.uint64(64 - KEY_BITS), spelling_keys(names, unpacked(batch["groups"])))
+        self.keys, at = np.unique(runs, return_inverse=True)
+        self.at, self.spelt = at[: 3 * len(word)].reshape(3, -1), at[3 * len(word) :]
 
     def own(self) -> np.ndarray:
         """How often the learned texts of the batch hold each key."""
@@ -80,7 +76,7 @@ class Runs:
         seen = np.stack([np.full_like(word, total), one, two]) - self.learned
         found = (np.stack([word, pair, triple]) - self.learned) / np.maximum(seen, 1)
         levels = np.minimum(np.log2(seen[1:] + 1), LEVELS - 1).astype(np.int64)
-        return np.vstack([10.0**self.spelt, found]), levels[0] * LEVELS + levels[1]
+        return np.vstack([10.0 ** (sums[self.spelt] / -SPELT)[self.words], found]), levels[0] * LEVELS + levels[1]
 
 
 def first_weights() -> np.ndarray:
@@ -102,45 +98,37 @@ def fitted(chances: np.ndarray, gate: np.ndarray, rounds: int = 8) -> np.ndarray
     return shares
 
 
-def score_runs(batches: DataFrame, total: int, name: str) -> DataFrame:
+def score_runs(batches: DataFrame, spelt: DataFrame, total: int, name: str) -> DataFrame:
     """``batch``, ``place``, ``known``, ``gain`` and ``score`` of every text in ``batches``.
 
     Each row of ``batches`` has a ``batch`` number and, for its texts, ``words``
     (numbers into the batch's distinct words), ``lengths`` and ``learned`` (1 for
-    texts to count), all ``packed``; and a hash (``hashes``) and a log10 chance by
-    spelling (``spelt``) of each distinct word.  ``total`` is the number of
-    learned words.  ``known`` counts a text's words that were learned, ``gain``
+    texts to count), all ``packed``; and the distinct words (``names``, joined by
+    spaces) with the ``groups`` in which they stand.  ``spelt`` has ``names``,
+    ``groups`` and, in ``SPELT`` parts of one, the negative log10 chance by spelling
+    (``cost``) of each such word once.  ``total`` is the number of learned words.  ``known`` counts a text's words that were learned, ``gain``
     sums log10 of their counts and one, and ``score`` is the text's log10 chance.
     """
-    parts = batches.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0] // PART_WORDS + 1
+    parts = 2 * batches.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0] // PART_KEYS + 1
 
     def asked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        edges = np.array([(part << KEY_BITS) // parts for part in range(1, parts)], np.uint64)
         for frame in frames:
             for _, batch in frame.iterrows():
                 runs = Runs(batch)
-                cuts = np.searchsorted(runs.keys, edges)
-                rows = [
-                    (batch["batch"], part, packed(np.diff(keys, prepend=np.uint64(0))), packed(own))
-                    for part, (keys, own) in enumerate(zip(np.split(runs.keys, cuts), np.split(runs.own(), cuts)))
-                    if len(keys)
-                ]
-                yield pd.DataFrame(rows, columns=["batch", "part", "gaps", "own"])
-
-    def added(frame: pd.DataFrame) -> pd.DataFrame:
-        keys = [np.cumsum(unpacked(gaps)) for gaps in frame["gaps"]]
-        _, at = np.unique(np.concatenate(keys), return_inverse=True)
-        sums = np.zeros(at.max() + 1, np.int64)
-        np.add.at(sums, at, np.concatenate([unpacked(own) for own in frame["own"]]))
-        found = np.split(sums[at], np.cumsum([len(k) for k in keys])[:-1])
-        return pd.DataFrame({"batch": frame["batch"], "part": frame["part"], "sums": [packed(s) for s in found]})
-
-    asks = batches.mapInPandas(asked, "batch long, part long, gaps binary, own binary")
-    answers = stored(asks.groupBy("part").applyInPandas(added, "batch long, part long, sums binary"), f"{name}-counts")
-    met = batches.groupBy("batch").cogroup(answers.groupBy("batch"))
+                yield asks(batch["batch"], runs.keys, runs.own(), parts)
+
+    def told(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for names, groups, cost in zip(frame["names"], frame["groups"], frame["cost"]):
+                keys = spelling_keys(hashed(names.split(b" ")), unpacked(groups))
+                order = np.argsort(keys)
+                yield asks(-1, keys[order], unpacked(cost)[order], parts)
+
+    counts = answers(batches.mapInPandas(asked, ASKS).union(spelt.mapInPandas(told, ASKS)), f"{name}-counts")
+    met = batches.groupBy("batch").cogroup(counts.groupBy("batch"))
 
     def counted(batch: pd.DataFrame, answer: pd.DataFrame) -> tuple[Runs, np.ndarray]:
-        return Runs(batch.iloc[0]), np.concatenate([unpacked(s) for s in answer.sort_values("part")["sums"]])
+        return Runs(batch.iloc[0]), sums_of(answer)[0]
 
     def learned(batch: pd.DataFrame, answer: pd.DataFrame) -> pd.DataFrame:
         runs, sums = counted(batch, answer)
