@@ -89,7 +89,7 @@ class Postings:
 class ItemIndex:
     """BM25 postings of test items, whose weights add up to 1 for each item."""
 
-    def __init__(self, items: list[tuple[int, str]], common: Counter[bytes], k1: float = 1.2, b: float = 0.75) -> None:
+    def __init__(self, items: list[tuple[int | None, str]], common: Counter[bytes], k1: float = 1.2, b: float = 0.75) -> None:
         words = [(item, text, plain_words(text)) for item, text in items]
         words = [(item, text, w) for item, text, w in words if w]
         self.ids = [item for item, _, _ in words]
@@ -197,11 +197,12 @@ def item_indexes(items: DataFrame, docs: DataFrame, sample_docs: int = 500) -> I
     search and never its result.
     """
     common = Counter(w for row in docs.select("text").limit(sample_docs).toLocalIterator() for w in plain_words(row[0]))
-    usable = items.where("item_id is not null and text is not null").select("item_id", "text").distinct()
+    usable = items.where("text is not null").select("item_id", "text").distinct()
     parts = ceil(usable.count() / PART_ITEMS * 1.1)
     for part in range(parts):
         own = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        yield ItemIndex(sorted((r["item_id"], r["text"]) for r in own.collect()), common)
+        rows = sorted(own.collect(), key=lambda r: (r["item_id"] is not None, r["item_id"] or 0, r["text"]))
+        yield ItemIndex([(r["item_id"], r["text"]) for r in rows], common)
 
 
 def leaks_column(index: ItemIndex, docs: DataFrame) -> Column:
@@ -218,7 +219,8 @@ def leaks_column(index: ItemIndex, docs: DataFrame) -> Column:
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """One row for each document and test item in it: ``doc_id`` and the fields of ``LEAK``.
 
-    Null and empty texts and items hold nothing.  Rows that repeat are searched
+    Null and empty texts and items hold nothing.  An item without an id is reported
+    with a null one.  Rows that repeat are searched
     and reported each.  Without items the result is empty.
     """
     found = docs.limit(0).select("doc_id", F.lit(None).cast(LEAK).alias("leak"))
