@@ -27,9 +27,11 @@ def packed(values: np.ndarray) -> bytes:
 def unpacked(data: bytes) -> np.ndarray:
     """The numbers that ``packed`` was given."""
     planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
-    full = np.zeros((planes.shape[1], 8), np.uint8)
+    # Most numbers fit four bytes, which halves what a batch takes in memory.
+    size = 4 if data[0] < 4 else 8
+    full = np.zeros((planes.shape[1], size), np.uint8)
     full[:, : data[0]] = planes.T
-    return full.view("<u8").ravel().astype(np.int64)
+    return full.view(f"<i{size}").ravel()
 
 
 def asks(batch: int, keys: np.ndarray, own: np.ndarray, parts: int) -> pd.DataFrame:
@@ -61,7 +63,8 @@ def answers(asked: DataFrame, name: str, shifts: tuple[int, ...] = (0,)) -> Data
         sums = []
         for shift in shifts:
             first = np.diff(distinct >> shift, prepend=-1) != 0
-            sums.append(np.add.reduceat(own, np.flatnonzero(first))[np.cumsum(first) - 1])
+            found = np.add.reduceat(own, np.flatnonzero(first))
+            sums.append(found.astype(np.min_scalar_type(int(found.max())))[np.cumsum(first) - 1])
         ends = np.cumsum([len(k) for k in keys])
         rows = [
             (batch, part, packed(np.stack([s[at[end - len(k) : end]] for s in sums]).ravel()))
