@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm import (
+    byte_pairs,
     compression_quality,
     context_mixing,
     decontamination,
@@ -118,3 +119,15 @@ def join_near_copies(spark: SparkSession, root: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Each document that holds a benchmark item, with the item: a row for each such pair."""
     return decontamination.find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def encode_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's token ids under the multilingual vocabulary in ``$TOKENIZER_DIR``, and of the ids' bytes."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    coded = byte_pairs.encode_texts(_table(spark, root, "documents").select("doc_id", "text"), ranks)
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
