@@ -18,6 +18,7 @@ from tripyard.llm import (
     context_mixing,
     decontamination,
     jaccard_join,
+    lexical_search,
     personal_data,
     quality_rules,
     secret_scan,
@@ -131,3 +132,51 @@ def encode_documents(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def search_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+SEARCH_DOCUMENTS_SQL = r"""
+WITH doc_terms AS (
+  SELECT doc_id, term, count(*) AS tf
+  FROM (
+    SELECT doc_id, unnest(regexp_extract_all(
+      translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+      '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM documents
+  ) AS t
+  GROUP BY ALL
+),
+item_terms AS (
+  SELECT item_id, term, count(*) AS times
+  FROM (
+    SELECT item_id, unnest(regexp_extract_all(
+      translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+      '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM benchmark
+  ) AS t
+  GROUP BY ALL
+),
+lengths AS (SELECT doc_id, CAST(sum(tf) AS BIGINT) AS n FROM doc_terms GROUP BY doc_id),
+corpus AS (SELECT count(*) AS docs, CAST(sum(n) AS BIGINT) AS terms FROM lengths),
+norms AS (SELECT doc_id, 75 + 25 * n * docs // terms AS m FROM lengths, corpus),
+weights AS (
+  SELECT term, CAST(floor(1000 * ln((2 * any_value(docs) + 2) / (2 * count(*) + 1))) AS BIGINT) AS w
+  FROM doc_terms, corpus
+  GROUP BY term
+),
+scores AS (
+  SELECT item_id, doc_id, CAST(sum(times * w * (1000000000 * tf // (1000 * tf + 12 * m))) AS BIGINT) AS score
+  FROM item_terms JOIN weights USING (term) JOIN doc_terms USING (term) JOIN norms USING (doc_id)
+  GROUP BY item_id, doc_id
+),
+ranked AS (
+  SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS INTEGER) AS rank, doc_id, score
+  FROM scores
+  WHERE score > 0
+)
+SELECT item_id, rank, doc_id, score FROM ranked WHERE rank <= 20
+"""
