@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripyard.llm import (
     byte_pairs,
+    collocations,
     compression_quality,
     context_mixing,
     decontamination,
@@ -180,3 +181,8 @@ ranked AS (
 )
 SELECT item_id, rank, doc_id, score FROM ranked WHERE rank <= 20
 """
+
+
+def mine_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language among phrases that occur 100 times or more."""
+    return collocations.collocations(_table(spark, root, "documents"))
