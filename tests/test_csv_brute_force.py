@@ -1,4 +1,4 @@
-"""Queries that build their own input files, checked against brute force and row identities."""
+"""The CSV jobs over whole tables against a plain parse of every line."""
 
 from __future__ import annotations
 
@@ -10,8 +10,11 @@ import re
 import duckdb
 import pytest
 
-from _checks.tripyard import csv_drop
-from tripyard.jobs import cleaning
+from sql_compare import rows_of
+from tripyard.jobs import cleaning, feed
+from tripyard.jobs.tables import csv_drop_lines
+from tripyard.operators.cleaning import clean_trips
+from tripyard.plans.csv_load import load_csv_drop
 
 DATA = os.environ["TEST_DATA_DIR"]
 
@@ -85,7 +88,7 @@ def _brute_force(root, types, columns):
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_csv_conversion_matches_brute_force(spark, tables):
     root = os.path.join(DATA, tables)
-    df = csv_drop.csv_to_parquet(spark, root)
+    df = feed.csv_to_parquet(spark, root)
     types = dict(df.dtypes)
     got = collections.Counter(tuple(r) for r in df.collect())
     assert got == _brute_force(root, types, df.columns[2:])
@@ -95,3 +98,25 @@ def test_event_time_cleaning_ids_are_unique(spark):
     df = cleaning.clean_trips_event_time(spark, os.path.join(DATA, "sf0.01"))
     stats = df.selectExpr("count(*) AS n", "count(DISTINCT unique_id) AS d", "count(unique_id) AS nn").first()
     assert stats.n == stats.d == stats.nn
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_loaded_drop_is_clean_and_every_line_accounted_for(spark, scratch_dir, tables):
+    root = os.path.join(DATA, tables)
+    lines = csv_drop_lines(spark, root)
+    report = load_csv_drop(lines, f"{scratch_dir}/converted", f"{scratch_dir}/cleaned")
+
+    def month(name):
+        found = re.search(r"(\d{4})-(\d{2})", name.rpartition("_")[2]) if "_" in name else None
+        return (int(found[1]), int(found[2])) if found else (None, None)
+
+    rows = [(*r, *month(r.drop_file)) for r in feed.csv_to_parquet(spark, root).collect()]
+    parsed = spark.createDataFrame(rows, "drop_file string, line_no long, " + ", ".join(
+        f"{name} {kind}" for name, kind in feed.csv_to_parquet(spark, root).dtypes[2:]) + ", batch_year int, batch_month int")
+    assert rows_of(report.trips) == rows_of(clean_trips(parsed).select(*report.trips.columns))
+    assert any(name.startswith("batch_year=") for name in os.listdir(f"{scratch_dir}/cleaned"))
+
+    counts = {r.drop_file: r["count"] for r in lines.groupBy("drop_file").count().collect() if r.drop_file.endswith(".csv")}
+    account = report.lines.collect()
+    assert {r.drop_file: r.trip_rows + r.quarantined_lines + r.empty_lines + 1 for r in account} == counts
+    assert {r.drop_file: r.lines for r in account} == counts

@@ -169,11 +169,11 @@ def clean_all_layouts(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.clean_trips(union_frames(trip_records(spark, root), trip_records_early(spark, root)))
 
 
-_UNION_FIELDS = TRIP_FIELDS + [("sr_flag", None)]
+UNION_FIELDS = TRIP_FIELDS + [("sr_flag", None)]
 CLEAN_ALL_LAYOUTS_SQL = f"""
 WITH unioned AS ({UNION_LAYOUTS_SQL})
 SELECT
-  {cleaned_select_sql(_UNION_FIELDS)}
+  {cleaned_select_sql(UNION_FIELDS)}
 FROM unioned
 """
 

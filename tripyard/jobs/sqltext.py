@@ -8,6 +8,8 @@ array lookups, and explicit NaN tests.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import types as T
 
 from tripyard.schema import (
@@ -48,15 +50,15 @@ def duck_type(dtype: T.DataType) -> str:
     return _DUCK_TYPES[type(dtype)]
 
 
-def provider_sql(col: str = "hvfhs_license_num") -> str:
+def provider_sql(col: str = "hvfhs_license_num", names: Mapping[str, str] = PROVIDER_NAMES) -> str:
     """CASE expression naming the provider of a licence code."""
-    whens = " ".join(f"WHEN {col} = '{code}' THEN '{name}'" for code, name in PROVIDER_NAMES.items())
+    whens = " ".join(f"WHEN {col} = '{code}' THEN '{name}'" for code, name in names.items())
     return f"CASE {whens} ELSE '{OTHER_PROVIDER}' END"
 
 
-def month_name_sql(expr: str) -> str:
+def month_name_sql(expr: str, names: Sequence[str] = MONTH_NAMES) -> str:
     """CASE expression giving the English name of a month number."""
-    whens = " ".join(f"WHEN {i} THEN '{name}'" for i, name in enumerate(MONTH_NAMES, start=1))
+    whens = " ".join(f"WHEN {i} THEN '{name}'" for i, name in enumerate(names, start=1))
     return f"CASE {expr} {whens} END"
 
 

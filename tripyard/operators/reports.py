@@ -2,12 +2,13 @@
 
 Each report counts rows first, with partial aggregation on the map side, and
 only then computes shares with a window over the few aggregated rows.  Year
-filters are on stored columns so they reach the Parquet scan.
+filters are on stored columns so they reach the Parquet scan.  Provider names by
+licence code, and month names, can be given to every report that shows them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 from tripyard.functions.labels import calendar_date, month_name, provider_name
 from tripyard.operators.cleaning import fill_numeric
 from tripyard.operators.deliveries import count_current_rows, current_rows
-from tripyard.schema import BATCH_MONTH, BATCH_YEAR, DELIVERY_ID, MONTH_KEYS, MONTH_NAMES, PICKUP
+from tripyard.schema import BATCH_MONTH, BATCH_YEAR, DELIVERY_ID, MONTH_KEYS, MONTH_NAMES, PICKUP, PROVIDER_NAMES
 
 
 def with_share(counts: DataFrame, over: Sequence[str], trips: str = "trips", name: str = "share") -> DataFrame:
@@ -37,99 +38,136 @@ def _ntz_range(year: int, ts: str = PICKUP) -> Column:
     return (F.col(ts) >= start) & (F.col(ts) < end)
 
 
+def _service(names: Mapping[str, str]) -> Column:
+    return provider_name(names=names).alias("service_name")
+
+
 def count_rows(trips: DataFrame) -> DataFrame:
     """One row with ``trips``, the number of rows; repeats and every delivery count."""
     return trips.agg(F.count(F.lit(1)).alias("trips"))
 
 
-def count_by_provider_month(trips: DataFrame) -> DataFrame:
+def count_by_provider_month(
+    trips: DataFrame, provider_names: Mapping[str, str] = PROVIDER_NAMES, month_names: Sequence[str] = MONTH_NAMES
+) -> DataFrame:
     """Rows per provider and pickup-month name, over every delivery (``service_name``, ``trip_month``, ``trips``)."""
     return trips.groupBy(
-        provider_name().alias("service_name"), month_name(F.month(PICKUP)).alias("trip_month")
+        _service(provider_names), month_name(F.month(PICKUP), month_names).alias("trip_month")
     ).agg(F.count(F.lit(1)).alias("trips"))
 
 
-def market_share(trips: DataFrame, file_deliveries: DataFrame, year: int = 2022) -> DataFrame:
+def market_share(
+    trips: DataFrame, file_deliveries: DataFrame, year: int = 2022, provider_names: Mapping[str, str] = PROVIDER_NAMES
+) -> DataFrame:
     """Each provider's current trips in batch year ``year`` and its share of the year."""
     counts = count_current_rows(
-        trips.where(F.col(BATCH_YEAR) == year), file_deliveries, [provider_name().alias("service_name")]
+        trips.where(F.col(BATCH_YEAR) == year), file_deliveries, [_service(provider_names)]
     )
     return with_share(counts, [])
 
 
-def market_share_by_year(trips: DataFrame, file_deliveries: DataFrame) -> DataFrame:
+def market_share_by_year(
+    trips: DataFrame, file_deliveries: DataFrame, provider_names: Mapping[str, str] = PROVIDER_NAMES
+) -> DataFrame:
     """Each provider's current trips and share of trips, for every batch year."""
-    counts = count_current_rows(trips, file_deliveries, [F.col(BATCH_YEAR), provider_name().alias("service_name")])
+    counts = count_current_rows(trips, file_deliveries, [F.col(BATCH_YEAR), _service(provider_names)])
     return with_share(counts, [BATCH_YEAR])
 
 
-def _month_rows(counts: DataFrame) -> DataFrame:
-    return counts.select("month_num", month_name("month_num").alias("trip_month"), *[c for c in counts.columns if c != "month_num"])
+def _month_rows(counts: DataFrame, month_names: Sequence[str] = MONTH_NAMES) -> DataFrame:
+    return counts.select("month_num", month_name("month_num", month_names).alias("trip_month"), *[c for c in counts.columns if c != "month_num"])
 
 
-def monthly_distribution(trips: DataFrame, file_deliveries: DataFrame, year: int = 2022) -> DataFrame:
+def monthly_distribution(
+    trips: DataFrame, file_deliveries: DataFrame, year: int = 2022, month_names: Sequence[str] = MONTH_NAMES
+) -> DataFrame:
     """Current trips per batch month of ``year`` and each month's share of the year, by month."""
     counts = count_current_rows(
         trips.where(F.col(BATCH_YEAR) == year), file_deliveries, [F.col(BATCH_MONTH).alias("month_num")]
     )
-    return _month_rows(with_share(counts, [])).orderBy("month_num")
+    return _month_rows(with_share(counts, []), month_names).orderBy("month_num")
 
 
-def monthly_distribution_by_pickup(trips: DataFrame, file_deliveries: DataFrame, year: int = 2022) -> DataFrame:
+def monthly_distribution_by_pickup(
+    trips: DataFrame, file_deliveries: DataFrame, year: int = 2022, month_names: Sequence[str] = MONTH_NAMES
+) -> DataFrame:
     """Current trips per pickup month of calendar year ``year``, whatever their batch, with shares."""
     counts = count_current_rows(
         trips.where(_ntz_range(year)), file_deliveries, [F.month(PICKUP).alias("month_num")]
     )
-    return _month_rows(with_share(counts, [])).orderBy("month_num")
+    return _month_rows(with_share(counts, []), month_names).orderBy("month_num")
 
 
-def provider_shares_by_month(counts: DataFrame, providers: Sequence[str] | None = None) -> DataFrame:
+def provider_shares_by_month(
+    counts: DataFrame, providers: Sequence[str] | None = None, month_names: Sequence[str] = MONTH_NAMES
+) -> DataFrame:
     """Drill-down from counts (``month_num``, ``service_name``, ``trips``) to shares of each month.
 
     Shares are taken over all providers before ``providers`` narrows the
     rows, so a chosen provider's share keeps the month's full total.
     """
-    out = _month_rows(with_share(counts, ["month_num"])).select("month_num", "trip_month", "service_name", "trips", "share")
+    out = _month_rows(with_share(counts, ["month_num"]), month_names).select("month_num", "trip_month", "service_name", "trips", "share")
     if providers is not None:
         out = out.where(F.col("service_name").isin(list(providers)))
     return out
 
 
 def monthly_provider_drilldown(
-    trips: DataFrame, file_deliveries: DataFrame, year: int = 2022, providers: Sequence[str] | None = None
+    trips: DataFrame,
+    file_deliveries: DataFrame,
+    year: int = 2022,
+    providers: Sequence[str] | None = None,
+    provider_names: Mapping[str, str] = PROVIDER_NAMES,
+    month_names: Sequence[str] = MONTH_NAMES,
 ) -> DataFrame:
     """Current trips of each batch month of ``year`` split by provider, with shares of the month."""
     counts = count_current_rows(
         trips.where(F.col(BATCH_YEAR) == year),
         file_deliveries,
-        [F.col(BATCH_MONTH).alias("month_num"), provider_name().alias("service_name")],
+        [F.col(BATCH_MONTH).alias("month_num"), _service(provider_names)],
     )
-    return provider_shares_by_month(counts, providers)
+    return provider_shares_by_month(counts, providers, month_names)
 
 
 def monthly_provider_drilldown_by_pickup(
-    trips: DataFrame, file_deliveries: DataFrame, year: int = 2022, providers: Sequence[str] | None = None
+    trips: DataFrame,
+    file_deliveries: DataFrame,
+    year: int = 2022,
+    providers: Sequence[str] | None = None,
+    provider_names: Mapping[str, str] = PROVIDER_NAMES,
+    month_names: Sequence[str] = MONTH_NAMES,
 ) -> DataFrame:
     """Current trips of each pickup month of calendar year ``year`` split by provider, with shares."""
     counts = count_current_rows(
         trips.where(_ntz_range(year)),
         file_deliveries,
-        [F.month(PICKUP).alias("month_num"), provider_name().alias("service_name")],
+        [F.month(PICKUP).alias("month_num"), _service(provider_names)],
     )
-    return provider_shares_by_month(counts, providers)
+    return provider_shares_by_month(counts, providers, month_names)
 
 
-def drilldown_from_cleaned(cleaned: DataFrame, year: int = 2022, providers: Sequence[str] | None = None) -> DataFrame:
+def drilldown_from_cleaned(
+    cleaned: DataFrame,
+    year: int = 2022,
+    providers: Sequence[str] | None = None,
+    month_names: Sequence[str] = MONTH_NAMES,
+) -> DataFrame:
     """The monthly provider drill-down computed from cleaned rows (which carry ``service_name``)."""
     counts = (
         cleaned.where(F.col(BATCH_YEAR) == year)
         .groupBy(F.col(BATCH_MONTH).alias("month_num"), "service_name")
         .agg(F.count(F.lit(1)).alias("trips"))
     )
-    return provider_shares_by_month(counts, providers)
+    return provider_shares_by_month(counts, providers, month_names)
 
 
-def provider_month_rollup(trips: DataFrame, file_deliveries: DataFrame, year: int = 2022) -> DataFrame:
+def provider_month_rollup(
+    trips: DataFrame,
+    file_deliveries: DataFrame,
+    year: int = 2022,
+    provider_names: Mapping[str, str] = PROVIDER_NAMES,
+    month_names: Sequence[str] = MONTH_NAMES,
+) -> DataFrame:
     """Current trips of ``year`` by batch month and provider, with month subtotals and a year total.
 
     Rows are counted per month and provider first; the rollup then runs over
@@ -138,34 +176,42 @@ def provider_month_rollup(trips: DataFrame, file_deliveries: DataFrame, year: in
     counts = count_current_rows(
         trips.where(F.col(BATCH_YEAR) == year),
         file_deliveries,
-        [F.col(BATCH_MONTH).alias("month_num"), provider_name().alias("service_name")],
+        [F.col(BATCH_MONTH).alias("month_num"), _service(provider_names)],
     )
     rolled = counts.rollup("month_num", "service_name").agg(F.sum("trips").alias("trips"))
     return rolled.select(
-        "month_num", month_name("month_num").alias("trip_month"), "service_name", F.col("trips").cast("bigint").alias("trips")
+        "month_num", month_name("month_num", month_names).alias("trip_month"), "service_name", F.col("trips").cast("bigint").alias("trips")
     )
 
 
-def provider_month_pivot(trips: DataFrame, file_deliveries: DataFrame, year: int = 2022) -> DataFrame:
+def provider_month_pivot(
+    trips: DataFrame,
+    file_deliveries: DataFrame,
+    year: int = 2022,
+    provider_names: Mapping[str, str] = PROVIDER_NAMES,
+    month_names: Sequence[str] = MONTH_NAMES,
+) -> DataFrame:
     """Current trips of ``year`` as a provider-by-month table, one column per month and a total."""
     counts = count_current_rows(
         trips.where(F.col(BATCH_YEAR) == year),
         file_deliveries,
-        [provider_name().alias("service_name"), F.col(BATCH_MONTH).alias("month_num")],
+        [_service(provider_names), F.col(BATCH_MONTH).alias("month_num")],
     )
     wide = counts.groupBy("service_name").pivot("month_num", list(range(1, 13))).agg(F.sum("trips"))
-    months = [F.coalesce(F.col(str(m)), F.lit(0)).cast("bigint").alias(MONTH_NAMES[m - 1].lower()) for m in range(1, 13)]
+    months = [F.coalesce(F.col(str(m)), F.lit(0)).cast("bigint").alias(month_names[m - 1].lower()) for m in range(1, 13)]
     out = wide.select("service_name", *months)
-    total = sum((F.col(MONTH_NAMES[m].lower()) for m in range(12)), F.lit(0).cast("bigint"))
+    total = sum((F.col(month_names[m].lower()) for m in range(12)), F.lit(0).cast("bigint"))
     return out.withColumn("total", total)
 
 
-def daily_trips_by_provider(trips: DataFrame, file_deliveries: DataFrame) -> DataFrame:
+def daily_trips_by_provider(
+    trips: DataFrame, file_deliveries: DataFrame, provider_names: Mapping[str, str] = PROVIDER_NAMES
+) -> DataFrame:
     """Current trips per pickup day and provider across all years, whatever file they arrived in."""
     return count_current_rows(
         trips.where(F.col(PICKUP).isNotNull()),
         file_deliveries,
-        [calendar_date(PICKUP).alias("pickup_date"), provider_name().alias("service_name")],
+        [calendar_date(PICKUP).alias("pickup_date"), _service(provider_names)],
     )
 
 
@@ -250,7 +296,9 @@ def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) ->
     return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
 
 
-def zone_share_by_month(trips: DataFrame, file_deliveries: DataFrame, year: int = 2022) -> DataFrame:
+def zone_share_by_month(
+    trips: DataFrame, file_deliveries: DataFrame, year: int = 2022, month_names: Sequence[str] = MONTH_NAMES
+) -> DataFrame:
     """Current trips of each batch month of ``year`` per pickup zone, with each zone's share of the month.
 
     Shows how concentrated pickups are; a hot zone is counted map-side like
@@ -261,7 +309,7 @@ def zone_share_by_month(trips: DataFrame, file_deliveries: DataFrame, year: int
         file_deliveries,
         [F.col(BATCH_MONTH).alias("month_num"), F.col("pu_location_id")],
     )
-    return _month_rows(with_share(counts, ["month_num"])).select(
+    return _month_rows(with_share(counts, ["month_num"]), month_names).select(
         "month_num", "trip_month", "pu_location_id", "trips", "share"
     )
 
@@ -307,7 +355,12 @@ MONEY_COLUMNS = ("base_passenger_fare", "tolls", "tips", "driver_pay")
 
 
 def fare_summary_by_provider(
-    trips: DataFrame, file_deliveries: DataFrame, year: int = 2022, money: Sequence[str] = MONEY_COLUMNS
+    trips: DataFrame,
+    file_deliveries: DataFrame,
+    year: int = 2022,
+    money: Sequence[str] = MONEY_COLUMNS,
+    provider_names: Mapping[str, str] = PROVIDER_NAMES,
+    month_names: Sequence[str] = MONTH_NAMES,
 ) -> DataFrame:
     """Per batch month and provider of ``year``: current trips and the sums of the money measures.
 
@@ -320,10 +373,10 @@ def fare_summary_by_provider(
     amounts = {c: F.col(c).try_cast(T.DecimalType(28, 2)) for c in money}
     sums = [F.sum(amount).alias(c) for c, amount in amounts.items()]
     sums.append(sum(F.count_if(amount.isNull()) for amount in amounts.values()).alias("left_out"))
-    counts = rows.groupBy(F.col(BATCH_MONTH).alias("month_num"), provider_name().alias("service_name")).agg(
+    counts = rows.groupBy(F.col(BATCH_MONTH).alias("month_num"), _service(provider_names)).agg(
         F.count(F.lit(1)).alias("trips"), *sums
     )
-    return _month_rows(counts).select("month_num", "trip_month", "service_name", "trips", *money, "left_out")
+    return _month_rows(counts, month_names).select("month_num", "trip_month", "service_name", "trips", *money, "left_out")
 
 
 def duplicate_rows_profile(trips: DataFrame) -> DataFrame:
@@ -365,7 +418,13 @@ def late_arrival_profile(trips: DataFrame, file_deliveries: DataFrame) -> DataFr
     return current.groupBy(BATCH_YEAR, BATCH_MONTH).agg(*sums, F.max("max_days_before").alias("max_days_before"))
 
 
-def base_dispatch_share(trips: DataFrame, file_deliveries: DataFrame, year: int = 2022) -> DataFrame:
+def base_dispatch_share(
+    trips: DataFrame,
+    file_deliveries: DataFrame,
+    year: int = 2022,
+    provider_names: Mapping[str, str] = PROVIDER_NAMES,
+    month_names: Sequence[str] = MONTH_NAMES,
+) -> DataFrame:
     """Current trips of each batch month of ``year`` per dispatching base and provider, with shares of the month.
 
     Base codes compare exactly (case counts, null is its own base).  A few
@@ -374,9 +433,9 @@ def base_dispatch_share(trips: DataFrame, file_deliveries: DataFrame, year: int
     counts = count_current_rows(
         trips.where(F.col(BATCH_YEAR) == year),
         file_deliveries,
-        [F.col(BATCH_MONTH).alias("month_num"), F.col("dispatching_base_num"), provider_name().alias("service_name")],
+        [F.col(BATCH_MONTH).alias("month_num"), F.col("dispatching_base_num"), _service(provider_names)],
     )
-    return _month_rows(with_share(counts, ["month_num"])).select(
+    return _month_rows(with_share(counts, ["month_num"]), month_names).select(
         "month_num", "trip_month", "dispatching_base_num", "service_name", "trips", "share"
     )
 
@@ -399,7 +458,12 @@ def trip_time_band(seconds: Column | str = "trip_time", edges: Sequence[int] = T
 
 
 def provider_trip_time_profile(
-    trips: DataFrame, file_deliveries: DataFrame, year: int = 2022, edges: Sequence[int] = TRIP_TIME_BANDS_MINUTES
+    trips: DataFrame,
+    file_deliveries: DataFrame,
+    year: int = 2022,
+    edges: Sequence[int] = TRIP_TIME_BANDS_MINUTES,
+    provider_names: Mapping[str, str] = PROVIDER_NAMES,
+    month_names: Sequence[str] = MONTH_NAMES,
 ) -> DataFrame:
     """Current trips of each batch month of ``year`` per provider and trip-length band, with shares of the provider's month."""
     counts = count_current_rows(
@@ -407,10 +471,10 @@ def provider_trip_time_profile(
         file_deliveries,
         [
             F.col(BATCH_MONTH).alias("month_num"),
-            provider_name().alias("service_name"),
+            _service(provider_names),
             trip_time_band("trip_time", edges).alias("trip_time_band"),
         ],
     )
-    return _month_rows(with_share(counts, ["month_num", "service_name"])).select(
+    return _month_rows(with_share(counts, ["month_num", "service_name"]), month_names).select(
         "month_num", "trip_month", "service_name", "trip_time_band", "trips", "share"
     )

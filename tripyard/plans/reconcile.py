@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tripyard.schema import BATCH_MONTH, BATCH_YEAR
 
 
-def _month_counts(spark: SparkSession, root: str, years: list[int], name: str) -> DataFrame:
+def month_counts(spark: SparkSession, root: str, years: list[int], name: str) -> DataFrame:
+    """Rows of each batch month of ``years`` in the dataset at ``root``, counted from file footers."""
     return (
         spark.read.parquet(root)
         .where(F.col(BATCH_YEAR).isin(years))
@@ -26,8 +27,8 @@ def reconcile_cleaned_counts(spark: SparkSession, raw_root: str, cleaned_root: s
     file footers, not data; the two small count tables are then joined.
     """
     years = sorted(set(years))
-    raw = _month_counts(spark, raw_root, years, "raw_rows")
-    cleaned = _month_counts(spark, cleaned_root, years, "cleaned_rows")
+    raw = month_counts(spark, raw_root, years, "raw_rows")
+    cleaned = month_counts(spark, cleaned_root, years, "cleaned_rows")
     return (
         raw.join(cleaned, [BATCH_YEAR, BATCH_MONTH], "left")
         .select(

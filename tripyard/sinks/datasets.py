@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.operators.partitioning import cap_files_per_partition, rebalance
@@ -88,11 +88,16 @@ def write_partitioned(df: DataFrame, root: str, by: str = "trip_month") -> None:
         spark.createDataFrame([], df.drop(by).schema).write.mode("overwrite").parquet(unquote(folder))
 
 
+def dataset_exists(spark: SparkSession, root: str) -> bool:
+    """Whether there is a folder at ``root``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def _files(df: DataFrame, root: str) -> set[str]:
     """Data files of the dataset at ``root``, as URLs; none if there is no dataset yet."""
     spark = df.sparkSession
-    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
-    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+    if not dataset_exists(spark, root):
         return set()
     return set(spark.read.schema(df.schema).parquet(root).inputFiles())
 
