@@ -11,7 +11,7 @@ from tripyard.operators.cleaning import clean_trips
 from tripyard.operators.reports import fare_summary_by_provider
 from tripyard.plans.reconcile import reconcile_cleaned_counts
 from tripyard.plans.tables import raw_to_report
-from tripyard.plans.yearly import process_year, read_cleaned
+from tripyard.plans.yearly import process_year, process_year_by_month, read_cleaned
 from tripyard.sinks.datasets import write_months
 from tripyard.sources.parquet import MissingMonthsError
 
@@ -49,3 +49,20 @@ def test_huge_and_infinite_fares(spark):
     fares = [1e17, 2.5, float("inf"), 1e30, float("nan"), None]
     row = fare_summary_by_provider(trips(spark, [trip(base_passenger_fare=f) for f in fares]), manifest).first()
     assert (row.trips, row.left_out, float(row.base_passenger_fare)) == (6, 2, 1e17 + 2.5)
+
+
+def test_values_that_no_cast_can_keep_are_counted(spark, scratch_dir):
+    raw, cleaned = f"{scratch_dir}/raw", f"{scratch_dir}/cleaned"
+    write_months(trips(spark, [trip(tips=-1.0), trip(tips=None)]), raw)
+    text = trips(spark, [trip(batch_month=2, trip_time=5)] * 3).selectExpr(
+        "* EXCEPT (tips)", "element_at(array('1.5', '(2)', null), int(row_number() OVER (ORDER BY trip_time))) AS tips"
+    )
+    write_months(text, raw)
+    report = process_year_by_month(spark, raw, cleaned, 2022, months=[1, 2])
+    found = {(r.batch_month, r.column_name): (r.stored, r.lost) for r in report.values.collect()}
+    assert report.rows == 5 and len(found) == 2 * 16
+    assert found[1, "tips"] == (1, 0) and found[2, "tips"] == (2, 1) and found[2, "trip_time"] == (3, 0)
+    assert sorted(r.tips for r in read_cleaned(spark, cleaned).collect()) == [-1.0, 0.0, 0.0, 0.0, 1.5]
+    with pytest.raises(MissingMonthsError):
+        process_year_by_month(spark, raw, f"{scratch_dir}/none", 2022, months=[1, 3])
+    assert not os.path.exists(f"{scratch_dir}/none")

@@ -10,8 +10,9 @@ a stop, at any point, simply runs it again and ends with the same dataset.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.operators.cleaning import clean_trips
@@ -22,11 +23,13 @@ from tripyard.schema import (
     CLEANED_COLUMNS,
     MONTH_NAMES,
     PROVIDER_NAMES,
+    REQUIRED_COLUMNS,
     TRIP_RECORD_SCHEMA,
     conform_trip_schema,
+    require_columns,
 )
 from tripyard.sinks.datasets import write_month_overwrite, write_months
-from tripyard.sources.parquet import read_dataset, read_partition
+from tripyard.sources.parquet import read_dataset, read_partition, scan_months
 
 
 def read_raw_year(
@@ -67,7 +70,8 @@ def process_year(
     All months are resolved before writing: if one has no raw rows the job
     fails naming it and changes nothing.  With ``skip_missing`` it cleans the
     others and leaves that month's earlier output as it is.  Other months and
-    years are left untouched.  Returns the number of rows written.
+    years are left untouched.  Returns the number of rows written.  Values that the
+    required types can't hold become null; :func:`process_year_by_month` counts them.
     """
     months = sorted(set(months))
     raw = read_raw_year(spark, raw_root, year, months)
@@ -77,6 +81,49 @@ def process_year(
     return write_months(cleaned, cleaned_root, max_files=max_files)["rows"]
 
 
+@dataclass
+class YearReport:
+    """What one yearly run wrote, and what casting to the required types lost.
+
+    ``values`` has ``batch_month``, ``column_name``, ``stored`` (values that weren't
+    null before the cast) and ``lost`` (those that were null after it).
+    """
+
+    rows: int
+    values: DataFrame
+
+
+def process_year_by_month(
+    spark: SparkSession, raw_root: str, cleaned_root: str, year: int = 2022, months: Iterable[int] = ALL_MONTHS
+) -> YearReport:
+    """Clean a year as :func:`process_year` does, but read each month with its own types and count the values this loses.
+
+    For years whose files disagree on types, such as numbers stored as text.  The
+    values are counted while the cleaned rows are written, before nulls are filled.
+    A month without a folder fails the job before anything is written.
+    """
+    months = sorted(set(months))
+    seen = {m: Observation(f"values-{year}-{m}") for m in months}
+
+    def count_values(month: int, frame: DataFrame) -> DataFrame:
+        require_columns(frame)
+        stored = [F.count(name).alias(f"{name} stored") for name in REQUIRED_COLUMNS]
+        kept = [F.count(F.col(name).try_cast(kind)).alias(f"{name} kept") for name, kind in REQUIRED_COLUMNS.items()]
+        return frame.observe(seen[month], *stored, *kept)
+
+    def folder(y: int, m: int) -> str:
+        return f"{raw_root.rstrip('/')}/{BATCH_YEAR}={y}/{BATCH_MONTH}={m}"
+
+    raw = scan_months(spark, folder, year, months, "raw rows", count_values)
+    cleaned = clean_trips(conform_trip_schema(order_like(raw, TRIP_RECORD_SCHEMA.names)))
+    rows = write_months(cleaned, cleaned_root)["rows"]
+    values = [
+        (m, name, int(got[f"{name} stored"]), int(got[f"{name} stored"] - got[f"{name} kept"]))
+        for m in months for got in [seen[m].get] for name in REQUIRED_COLUMNS
+    ]
+    return YearReport(rows, spark.createDataFrame(values, "batch_month int, column_name string, stored bigint, lost bigint"))
+
+
 def rerun_month(raw_rows: DataFrame, cleaned_root: str, year: int, month: int) -> int:
     """Clean the rows of batch month (``year``, ``month``) and replace that month's cleaned output.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,6 +95,13 @@ class MissingColumnsError(ValueError):
         super().__init__("missing required trip columns: " + ", ".join(missing))
 
 
+def require_columns(df: DataFrame, required: Iterable[str] = tuple(REQUIRED_COLUMNS)) -> None:
+    """Fail, naming all of them, when ``df`` lacks required columns."""
+    missing = [name for name in required if name not in df.columns]
+    if missing:
+        raise MissingColumnsError(missing)
+
+
 def conform_trip_schema(df: DataFrame, required: dict[str, T.DataType] | None = None) -> DataFrame:
     """Cast the required columns to their contract types, keeping every other column.
 
@@ -102,10 +111,7 @@ def conform_trip_schema(df: DataFrame, required: dict[str, T.DataType] | None =
     bigint) becomes null rather than failing the job.
     """
     required = REQUIRED_COLUMNS if required is None else required
-    present = set(df.columns)
-    missing = [name for name in required if name not in present]
-    if missing:
-        raise MissingColumnsError(missing)
+    require_columns(df, required)
     types = {f.name: f.dataType for f in df.schema.fields}
     return df.select(
         *[

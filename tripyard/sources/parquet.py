@@ -55,6 +55,7 @@ def scan_months(
     year: int,
     months: Sequence[int] = tuple(range(1, 13)),
     what: str = "month folder",
+    seen: Callable[[int, DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Read one path per month of ``year``, each with its own schema, into one frame tagged with the month.
 
@@ -63,7 +64,8 @@ def scan_months(
     to the contract types and tagged with its batch year and month, then
     the months are united by column name.  Columns only some months carry
     are null elsewhere.  Every missing path is named in one error before
-    any data is read.
+    any data is read.  ``seen`` gets each month number and its frame before
+    the cast, to observe it.
     """
     if not months:
         raise ValueError("no months requested")
@@ -76,6 +78,8 @@ def scan_months(
                 raise
             missing.append(m)
             continue
+        if seen is not None:
+            frame = seen(m, frame)
         frame = cast_like(frame.drop(BATCH_YEAR, BATCH_MONTH), TRIP_RECORD_SCHEMA)
         frames.append(frame.withColumns({BATCH_YEAR: F.lit(year).cast("int"), BATCH_MONTH: F.lit(m).cast("int")}))
     if missing:
