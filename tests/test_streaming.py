@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 
 from builders import deliveries, trip, trips, ts
+from tripyard.functions.labels import provider_name
 from tripyard.streaming import trips as streams
 
 
@@ -56,3 +57,16 @@ def test_pickup_day_counts_put_late_trips_on_their_day(spark, scratch_dir):
     out = _run(spark, scratch_dir, lambda s, o, c: streams.start_pickup_day_counts(s, o, c, available_now=True))
     got = {(r.pickup_date.isoformat(), r.service_name): r.trips for r in streams.read_pickup_day_counts(spark, out, manifest).collect()}
     assert got == {("2021-12-31", "Uber"): 3, ("2022-02-03", "Lyft"): 1}
+
+
+def test_replayed_batch_counts_once_and_touches_no_other(spark, scratch_dir):
+    manifest, out = _manifest(spark), f"{scratch_dir}/counts"
+    keys = ["batch_year", "batch_month", provider_name().alias("service_name")]
+    first, second = _arrivals(spark)
+    streams.add_batch_counts(first, 0, keys, out)
+    before = spark.read.parquet(f"{out}/batch_id=0").inputFiles()
+    for _ in range(2):
+        streams.add_batch_counts(first.union(second), 1, keys, out)
+    got = {(r.batch_month, r.service_name): r.trips for r in streams.read_provider_month_counts(spark, out, manifest).collect()}
+    assert got == {(1, "Uber"): 6, (2, "Lyft"): 2}
+    assert spark.read.parquet(f"{out}/batch_id=0").inputFiles() == before

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from tripyard.functions.labels import calendar_date, month_name, provider_name
 from tripyard.operators.cleaning import fill_numeric
 from tripyard.operators.deliveries import count_current_rows, current_rows
+from tripyard.operators.joins import keep_matching
 from tripyard.schema import BATCH_MONTH, BATCH_YEAR, DELIVERY_ID, MONTH_KEYS, MONTH_NAMES, PICKUP, PROVIDER_NAMES
 
 
@@ -382,16 +383,19 @@ def fare_summary_by_provider(
 def duplicate_rows_profile(trips: DataFrame) -> DataFrame:
     """Per delivery: rows, distinct rows and exact repeats (rows minus distinct rows).
 
-    Equal rows are brought together by grouping on every column; repeats
-    collapse in the map-side partial aggregate, so a row repeated many
-    times costs no more than one.
+    Rows are first counted by a hash of all their columns.  Only rows whose hash
+    repeats can have an equal one, so only these are shuffled in full and compared.
     """
     keys = [DELIVERY_ID, BATCH_YEAR, BATCH_MONTH]
-    per_row = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("copies"))
-    return (
-        per_row.groupBy(*keys)
-        .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-        .withColumn("repeated_rows", F.col("rows") - F.col("distinct_rows"))
+    hashed = trips.withColumn("_hash", F.xxhash64(*trips.columns))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    equal = keep_matching(hashed, repeated, "_hash").groupBy(*trips.columns).agg((F.count(F.lit(1)) - 1).alias("repeats"))
+    repeats = equal.groupBy(*keys).agg(F.sum("repeats").alias("repeated_rows"))
+    rows = trips.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    same = [rows[k].eqNullSafe(repeats[k]) for k in keys]
+    again = F.coalesce("repeated_rows", F.lit(0).cast("bigint"))
+    return rows.join(repeats, same, "left").select(
+        *[rows[k] for k in keys], "rows", (F.col("rows") - again).alias("distinct_rows"), again.alias("repeated_rows")
     )
 
 

@@ -9,14 +9,17 @@ delivery the manifest already knows to be superseded are dropped on
 arrival.  Every stored result is also read through the manifest, so when a
 later delivery of a file is listed its earlier rows leave the result, and a
 late-arriving earlier delivery never enters it.  The counting queries keep
-their state per delivery for exactly that reason; the state is small (a
-few counts per delivered file) and no watermark is used, so late trips are
-never dropped.
+counts per delivery for exactly that reason.  Each micro-batch adds a folder
+with its own counts and touches no other, and readers add them up.  A batch
+that is replayed after a stop writes its folder again, so it never counts
+twice.  There is no watermark, so late trips are never dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -79,22 +82,27 @@ def read_clean_trips(spark: SparkSession, out_path: str, file_deliveries: DataFr
     return current_rows(stored, file_deliveries)
 
 
-def _start_counts(counts: DataFrame, out_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+def add_batch_counts(rows: DataFrame, batch_id: int, keys: Sequence[str | Column], out_path: str) -> None:
+    """Write one micro-batch's row counts per delivery and ``keys`` to the folder of its id, replacing only that folder."""
+    counts = rows.groupBy(DELIVERY_ID, *keys).agg(F.count(F.lit(1)).alias("trips"))
+    counts.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch_id={batch_id}")
+
 
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+def _start_counts(
+    rows: DataFrame, keys: Sequence[str | Column], out_path: str, checkpoint: str, available_now: bool
+) -> StreamingQuery:
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: add_batch_counts(batch, batch_id, keys, out_path)
+    )
     return _trigger(writer, available_now).start()
 
 
 def start_provider_month_counts(
     trip_stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
-    """Keep running row counts per delivery, batch month and provider, republished after each micro-batch."""
-    counts = trip_stream.groupBy(
-        DELIVERY_ID, BATCH_YEAR, BATCH_MONTH, provider_name().alias("service_name")
-    ).agg(F.count(F.lit(1)).alias("trips"))
-    return _start_counts(counts, out_path, checkpoint, available_now)
+    """Keep row counts per delivery, batch month and provider; ``out_path`` belongs to this checkpoint alone."""
+    keys = [BATCH_YEAR, BATCH_MONTH, provider_name().alias("service_name")]
+    return _start_counts(trip_stream, keys, out_path, checkpoint, available_now)
 
 
 def read_provider_month_counts(spark: SparkSession, out_path: str, file_deliveries: DataFrame) -> DataFrame:
@@ -110,13 +118,12 @@ def read_provider_month_counts(spark: SparkSession, out_path: str, file_deliveri
 def start_pickup_day_counts(
     trip_stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
-    """Keep running row counts per delivery, pickup date and provider; late trips count on their own day."""
-    counts = (
-        trip_stream.where(F.col(PICKUP).isNotNull())
-        .groupBy(DELIVERY_ID, calendar_date(PICKUP).alias("pickup_date"), provider_name().alias("service_name"))
-        .agg(F.count(F.lit(1)).alias("trips"))
-    )
-    return _start_counts(counts, out_path, checkpoint, available_now)
+    """Keep row counts per delivery, pickup date and provider; late trips count on their own day.
+
+    ``out_path`` belongs to this checkpoint alone.
+    """
+    keys = [calendar_date(PICKUP).alias("pickup_date"), provider_name().alias("service_name")]
+    return _start_counts(trip_stream.where(F.col(PICKUP).isNotNull()), keys, out_path, checkpoint, available_now)
 
 
 def read_pickup_day_counts(spark: SparkSession, out_path: str, file_deliveries: DataFrame) -> DataFrame:
