@@ -26,7 +26,7 @@ from tripyard.llm.token_counts import PART_CHARS, text_parts
 
 # The split pattern that the rank files were made with.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-KNOWN_PIECES = 500_000
+KNOWN_PIECES = 1_000_000
 KNOWN_PIECE_CHARS = 100
 
 
@@ -36,7 +36,7 @@ def read_ranks(file: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-def joined_pairs(piece: bytes, ranks: PerfectHash) -> list[int]:
+def joined_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of a piece that is no token itself."""
     rank_of, size = ranks.get, len(piece)
     # The part that starts at i ends at ends[i]; a part joined to the one before it has no end.
@@ -65,13 +65,13 @@ def joined_pairs(piece: bytes, ranks: PerfectHash) -> list[int]:
 class Pieces(dict):
     """Token ids of pieces, each worked out when first asked for; long ones aren't kept, nor more than a fixed number."""
 
-    def __init__(self, ranks: PerfectHash):
+    def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
-        self.ranks = ranks
+        self.ranks, self.whole = ranks, PerfectHash(ranks)
 
     def __missing__(self, piece: str) -> tuple[int, ...] | list[int]:
         data = encoded(piece)
-        whole = self.ranks.get(data)
+        whole = self.whole.get(data)
         ids = joined_pairs(data, self.ranks) if whole is None else (whole,)
         if len(piece) <= KNOWN_PIECE_CHARS:
             if len(self) >= KNOWN_PIECES:
@@ -101,7 +101,7 @@ def token_ids(docs: DataFrame, rank_file: str, text: str = "text") -> Column:
     """
     in_small_batches(docs)
     # A worker keeps the broadcast value, and with it the pieces it has met, from task to task.
-    shared = docs.sparkSession.sparkContext.broadcast(Pieces(PerfectHash(read_ranks(rank_file))))
+    shared = docs.sparkSession.sparkContext.broadcast(Pieces(read_ranks(rank_file)))
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
