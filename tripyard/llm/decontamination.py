@@ -18,7 +18,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from math import ceil, log
 
@@ -32,6 +32,8 @@ THRESHOLD = 0.7
 RARE_SHARE = 0.35
 OVERLAP = 0.5
 PART_ITEMS = 20_000
+# Fewer words than this stand in ordinary text by chance, so such items say nothing about a leak.
+LEAST_WORDS = 5
 POSTINGS_BLOCK = 64
 RUN = 3
 
@@ -74,6 +76,21 @@ def overlap(part: list[bytes], passage: list[bytes]) -> float:
     return len(wanted.intersection(zip(*(passage[k:] for k in range(width))))) / len(wanted)
 
 
+@dataclass
+class ItemCounts:
+    """What the weights of one item depend on in all others: their number and lengths, and how many hold each word."""
+
+    items: int
+    words: int
+    longest: int
+    holders: Mapping[bytes, int]
+
+    @classmethod
+    def of(cls, items: list[list[bytes]]) -> ItemCounts:
+        lengths = [len(words) for words in items]
+        return cls(len(items), sum(lengths), max(lengths, default=1), Counter(t for words in items for t in set(words)))
+
+
 @dataclass
 class Postings:
     """A word's items in order, its weight in each, the largest weight, and that of each block."""
@@ -85,24 +102,38 @@ class Postings:
         self.most = max(self.weights)
         self.blocks = [max(self.weights[k : k + POSTINGS_BLOCK]) for k in range(0, len(self.items), POSTINGS_BLOCK)]
 
+    def block_end(self, at: int) -> int:
+        """The last item of the block that holds a position."""
+        return self.items[min((at // POSTINGS_BLOCK + 1) * POSTINGS_BLOCK, len(self.items)) - 1]
+
 
 class ItemIndex:
-    """BM25 postings of test items, whose weights add up to 1 for each item."""
+    """BM25 postings of test items, whose weights add up to 1 for each item.
 
-    def __init__(self, items: list[tuple[int | None, str]], common: Counter[bytes], k1: float = 1.2, b: float = 0.75) -> None:
+    ``counts`` covers all items if these are only a part of them.
+    """
+
+    def __init__(
+        self,
+        items: list[tuple[int | None, str]],
+        common: Counter[bytes],
+        counts: ItemCounts | None = None,
+        k1: float = 1.2,
+        b: float = 0.75,
+    ) -> None:
         words = [(item, text, plain_words(text)) for item, text in items]
         words = [(item, text, w) for item, text, w in words if w]
         self.ids = [item for item, _, _ in words]
         self.parts = [question_and_answer(text) for _, text, _ in words]
-        self.longest = max((len(w) for _, _, w in words), default=1)
-        mean = sum(len(w) for _, _, w in words) / max(len(words), 1)
-        holders = Counter(t for _, _, w in words for t in set(w))
+        counts = counts or ItemCounts.of([w for _, _, w in words])
+        self.longest = counts.longest
+        mean, holders = counts.words / max(counts.items, 1), counts.holders
         found: dict[bytes, list[tuple[int, float]]] = defaultdict(list)
         self.rarer: dict[bytes, list[tuple[int, float]]] = defaultdict(list)
         for k, (_, _, item_words) in enumerate(words):
             length = k1 * (1 - b + b * len(item_words) / mean)
             gain = {
-                t: log(1 + (len(words) - holders[t] + 0.5) / (holders[t] + 0.5)) * n * (k1 + 1) / (n + length)
+                t: log(1 + (counts.items - holders[t] + 0.5) / (holders[t] + 0.5)) * n * (k1 + 1) / (n + length)
                 for t, n in Counter(item_words).items()
             }
             total = sum(gain.values())
@@ -151,6 +182,10 @@ class ItemIndex:
                 score = sum(lists[k].weights[at[k]] for k in here)
                 if score >= threshold:
                     found.append((item, score))
+            else:
+                # The same bound holds up to the first end of these blocks, or until another list comes in.
+                ends = [lists[k].block_end(at[k]) + 1 for k in here]
+                after = min(ends + [now for now, _ in ahead if now > item])
             ahead = [move(k, after) if now == item else (now, k) for now, k in ahead]
 
     def promising(self, rare: set[bytes]) -> bool:
@@ -190,19 +225,37 @@ class ItemIndex:
 LEAK = "struct<item_id: long, first_word: long, score: double, question_overlap: double, answer_overlap: double>"
 
 
+def _with_words(items: DataFrame) -> DataFrame:
+    """``item_id``, ``text`` and ``words`` of each item with a text."""
+    split = F.pandas_udf(lambda texts: pd.Series([plain_words(t) for t in texts], dtype=object), "array<binary>")
+    return items.where("text is not null").select("item_id", "text", split("text").alias("words"))
+
+
+def short_items(items: DataFrame) -> DataFrame:
+    """``item_id`` and ``text`` of the items that no search looks for, as they have under ``LEAST_WORDS`` words."""
+    return _with_words(items).where(F.size("words") < LEAST_WORDS).drop("words")
+
+
 def item_indexes(items: DataFrame, docs: DataFrame, sample_docs: int = 500) -> Iterator[ItemIndex]:
-    """Indexes of at most ``PART_ITEMS`` items each, which together hold all of ``items`` (``item_id``, ``text``).
+    """Indexes of at most ``PART_ITEMS`` items each, which together hold all of ``items`` (``item_id``, ``text``) but the short ones.
+
+    Weights and the length of passages come from all items, so they don't depend on the parts.
 
     A few documents tell which words are common.  This affects the speed of a
     search and never its result.
     """
     common = Counter(w for row in docs.select("text").limit(sample_docs).toLocalIterator() for w in plain_words(row[0]))
-    usable = items.where("text is not null").select("item_id", "text").distinct()
-    parts = ceil(usable.count() / PART_ITEMS * 1.1)
+    usable = _with_words(items).where(F.size("words") >= LEAST_WORDS).distinct()
+    n, words, longest = usable.agg(F.count(F.lit(1)), F.sum(F.size("words")), F.max(F.size("words"))).first()
+    parts = ceil(n / PART_ITEMS * 1.1)
+    held = usable.select(F.explode(F.array_distinct("words")).alias("word"))
     for part in range(parts):
         own = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
         rows = sorted(own.collect(), key=lambda r: (r["item_id"] is not None, r["item_id"] or 0, r["text"]))
-        yield ItemIndex([(r["item_id"], r["text"]) for r in rows], common)
+        wanted = own.select(F.explode("words").alias("word")).distinct()
+        holders = {bytes(word): k for word, k in held.join(wanted, "word", "left_semi").groupBy("word").count().collect()}
+        counts = ItemCounts(n, words, longest, holders)
+        yield ItemIndex([(r["item_id"], r["text"]) for r in rows], common, counts)
 
 
 def leaks_column(index: ItemIndex, docs: DataFrame) -> Column:
@@ -220,8 +273,8 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """One row for each document and test item in it: ``doc_id`` and the fields of ``LEAK``.
 
     Null and empty texts and items hold nothing.  An item without an id is reported
-    with a null one.  Rows that repeat are searched
-    and reported each.  Without items the result is empty.
+    with a null one.  Items of under ``LEAST_WORDS`` words are left out, as any text
+    may hold them; ``short_items`` lists them.  Rows that repeat are searched and reported each.  Without items the result is empty.
     """
     found = docs.limit(0).select("doc_id", F.lit(None).cast(LEAK).alias("leak"))
     for index in item_indexes(items, docs):
