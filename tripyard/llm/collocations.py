@@ -19,14 +19,17 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from tripyard.llm.jaccard_join import in_bitmap, key_bitmap, word_hashes
+from tripyard.llm.jaccard_join import BITMAP_BITS, in_bitmap, key_bitmap, word_hashes
 from tripyard.llm.texts import encoded, in_small_batches, stored
 
 MOST_WORDS = 5
 ROUTED_WORDS = 3
 STRETCH_BYTES = 1_000_000
 HELD_COUNTS = 500_000
+# Words of the corpus for each part that the suffixes are dealt into; each word starts one suffix at most.
+PART_WORDS = 1_000_000
 
 _BREAKS = b".,;:!?\n\v\f\r"
 _LOWER_BROKEN = bytes(10 if b in _BREAKS else b for b in range(256)).lower()
@@ -96,21 +99,25 @@ def _pair_keys(lang: str, data: bytes, words: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _frequent_pairs(docs: DataFrame, words: np.ndarray, least: int) -> np.ndarray:
-    """A bitmap of the hashes of pairs that occur ``least`` times."""
+    """A bitmap of the hashes that pairs occur ``least`` times with; by chance, it has some rarer pairs."""
     shared = docs.sparkSession.sparkContext.broadcast(words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, stretch in _stretches_by_lang(batch):
                 keys, alive = _pair_keys(lang, stretch, shared.value)
-                yield pa.RecordBatch.from_arrays([pa.array(keys[alive].view(np.int64))], ["key"])
+                bits = (keys[alive] & np.uint64(2**BITMAP_BITS - 1)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(bits)], ["key"])
 
-    pairs = docs.mapInArrow(run, "key long").groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    pairs = docs.mapInArrow(run, "key int").groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     return key_bitmap(pairs.where(F.col("n") >= least))
 
 
-def _suffixes(docs: DataFrame, words: np.ndarray, pairs: np.ndarray) -> DataFrame:
-    """``lang``, ``phrase`` and ``n``: the suffixes of up to five words within runs of frequent pairs."""
+def _suffixes(docs: DataFrame, words: np.ndarray, pairs: np.ndarray, parts: int) -> DataFrame:
+    """Suffixes of up to five words within runs of frequent pairs, a task's suffixes for each part in one row.
+
+    ``phrases`` has one on each line, and ``times`` how often each occurs.
+    """
     shared = docs.sparkSession.sparkContext.broadcast((words, pairs))
 
     def count(lang: str, data: bytes, found: Counter) -> None:
@@ -123,11 +130,19 @@ def _suffixes(docs: DataFrame, words: np.ndarray, pairs: np.ndarray) -> DataFram
         held = data.split()
         found.update(b" ".join(held[i : i + n + 1]) for i, n in zip(at.tolist(), length[at].tolist()))
 
-    rows = _counted(
-        docs, "lang string, phrase binary, n long", count,
-        lambda lang, found: {"lang": [lang] * len(found), "phrase": list(found), "n": list(found.values())},
-    )
-    return rows.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
+    def rows(lang: str, found: Counter) -> dict:
+        dealt: dict[int, list[bytes]] = {}
+        for phrase in found:
+            leading = b" ".join(phrase.split(b" ", ROUTED_WORDS)[:ROUTED_WORDS])
+            dealt.setdefault(xxh3_64_intdigest(leading) % parts, []).append(phrase)
+        return {
+            "lang": [lang] * len(dealt),
+            "part": list(dealt),
+            "phrases": [b"\n".join(phrases) for phrases in dealt.values()],
+            "times": [[found[phrase] for phrase in phrases] for phrases in dealt.values()],
+        }
+
+    return _counted(docs, "lang string, part long, phrases binary, times array<long>", count, rows)
 
 
 def sorted_phrases(words: np.ndarray, times: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
@@ -158,31 +173,20 @@ def sorted_phrases(words: np.ndarray, times: np.ndarray, least: int) -> Iterator
 def _frequent_phrases(suffixes: DataFrame, least: int) -> DataFrame:
     """``lang``, ``phrase`` and ``a``, its count, of all phrases that begin a suffix ``least`` times."""
 
-    def mined(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        for lang, own in frame.groupby("lang"):
-            split = [phrase.split(" ") for phrase in own["phrase"]]
-            numbers = {word: i for i, word in enumerate(dict.fromkeys(w for words in split for w in words))}
-            words = np.full((len(split), MOST_WORDS), -1)
-            for row, phrase in zip(words, split):
-                row[: len(phrase)] = [numbers[w] for w in phrase]
-            found = [(lang, " ".join(split[at][:k]), n) for at, k, n in sorted_phrases(words, own["n"].to_numpy(), least)]
-            yield pd.DataFrame(found, columns=["lang", "phrase", "a"])
-
-    def mine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, rows = [], 0
-        for batch in batches:
-            held, rows = [*held, batch], rows + len(batch)
-            if rows >= HELD_COUNTS:
-                # Suffixes with equal leading words lie together; the last ones may go on in the next batch.
-                frame = pd.concat(held, ignore_index=True)
-                last = frame["route"] == frame["route"].iloc[-1]
-                yield from mined(frame[~last])
-                held, rows = [frame[last]], 0
-        if held:
-            yield from mined(pd.concat(held, ignore_index=True))
-
-    routed = suffixes.withColumn("route", F.xxhash64("lang", F.substring_index("phrase", " ", ROUTED_WORDS)))
-    parts = routed.repartition("route").sortWithinPartitions("route").mapInPandas(mine, "lang string, phrase string, a long")
+    def mine(key: tuple[str, int], rows: pd.DataFrame) -> pd.DataFrame:
+        phrases = b"\n".join(rows["phrases"]).split(b"\n")
+        held = b" ".join(phrases).split(b" ")
+        numbers = {word: i for i, word in enumerate(dict.fromkeys(held))}
+        lengths = np.fromiter((phrase.count(b" ") + 1 for phrase in phrases), np.int64, len(phrases))
+        words = np.full((len(phrases), MOST_WORDS), -1)
+        words[np.arange(MOST_WORDS) < lengths[:, None]] = np.fromiter(map(numbers.get, held), np.int64, len(held))
+        found = [
+            (key[0], b" ".join(phrases[at].split(b" ")[:size]).decode(), n)
+            for at, size, n in sorted_phrases(words, np.concatenate(list(rows["times"])), least)
+        ]
+        return pd.DataFrame(found, columns=["lang", "phrase", "a"])
+
+    parts = suffixes.groupBy("lang", "part").applyInPandas(mine, "lang string, phrase string, a long")
     return parts.groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
 
 
@@ -237,9 +241,10 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     frequent = words.where(F.col("n") >= least)
     word_bits = key_bitmap(frequent)
     pair_bits = _frequent_pairs(docs, word_bits, least)
-    phrases = stored(_frequent_phrases(_suffixes(docs, word_bits, pair_bits), least), "collocations-phrases")
+    parts = (words.agg(F.sum("n")).first()[0] or 0) // PART_WORDS + 1
+    phrases = stored(_frequent_phrases(_suffixes(docs, word_bits, pair_bits, parts), least), "collocations-phrases")
 
-    totals = F.broadcast(words.groupBy("lang").agg(F.sum("n").alias("n")))
+    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     counts = phrases.union(frequent.select("lang", F.col("word").cast("string"), "n"))
     # Whatever holds a phrase also holds it with one more word, just as often.
     size = F.size(F.split("phrase", " "))
