@@ -25,7 +25,6 @@ from tripyard.llm.jaccard_join import BITMAP_BITS, in_bitmap, key_bitmap, word_h
 from tripyard.llm.texts import encoded, in_small_batches, stored
 
 MOST_WORDS = 5
-ROUTED_WORDS = 3
 STRETCH_BYTES = 1_000_000
 HELD_COUNTS = 500_000
 # Words of the corpus for each part that the suffixes are dealt into; each word starts one suffix at most.
@@ -116,7 +115,10 @@ def _frequent_pairs(docs: DataFrame, words: np.ndarray, least: int) -> np.ndarra
 def _suffixes(docs: DataFrame, words: np.ndarray, pairs: np.ndarray, parts: int) -> DataFrame:
     """Suffixes of up to five words within runs of frequent pairs, a task's suffixes for each part in one row.
 
-    ``phrases`` has one on each line, and ``times`` how often each occurs.
+    ``phrases`` has one on each line, and ``times`` how often each occurs.  Their
+    three ``leading`` words choose the part of longer suffixes.  The first pair of
+    every suffix is counted apart and dealt by its two words, so a pair that leads
+    very many suffixes is still only one entry for each task.
     """
     shared = docs.sparkSession.sparkContext.broadcast((words, pairs))
 
@@ -131,40 +133,46 @@ def _suffixes(docs: DataFrame, words: np.ndarray, pairs: np.ndarray, parts: int)
         found.update(b" ".join(held[i : i + n + 1]) for i, n in zip(at.tolist(), length[at].tolist()))
 
     def rows(lang: str, found: Counter) -> dict:
-        dealt: dict[int, list[bytes]] = {}
-        for phrase in found:
-            leading = b" ".join(phrase.split(b" ", ROUTED_WORDS)[:ROUTED_WORDS])
-            dealt.setdefault(xxh3_64_intdigest(leading) % parts, []).append(phrase)
+        pairs: Counter[bytes] = Counter()
+        dealt: dict[tuple[int, int], list[tuple[bytes, int]]] = {}
+        for phrase, n in found.items():
+            first, second, *more = phrase.split(b" ", 3)
+            pair = first + b" " + second
+            pairs[pair] += n
+            if more:
+                part = xxh3_64_intdigest(pair + b" " + more[0]) % parts
+                dealt.setdefault((3, part), []).append((phrase, n))
+        for pair, n in pairs.items():
+            dealt.setdefault((2, xxh3_64_intdigest(pair) % parts), []).append((pair, n))
         return {
             "lang": [lang] * len(dealt),
-            "part": list(dealt),
-            "phrases": [b"\n".join(phrases) for phrases in dealt.values()],
-            "times": [[found[phrase] for phrase in phrases] for phrases in dealt.values()],
+            "leading": [leading for leading, _ in dealt],
+            "part": [part for _, part in dealt],
+            "phrases": [b"\n".join(phrase for phrase, _ in held) for held in dealt.values()],
+            "times": [[n for _, n in held] for held in dealt.values()],
         }
 
-    return _counted(docs, "lang string, part long, phrases binary, times array<long>", count, rows)
+    return _counted(docs, "lang string, leading long, part long, phrases binary, times array<long>", count, rows)
 
 
-def sorted_phrases(words: np.ndarray, times: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
-    """A pointer to each frequent phrase among suffixes, its number of words and its count.
+def sorted_phrases(words: np.ndarray, times: np.ndarray, least: int, shortest: int = 2) -> Iterator[tuple[int, int, int]]:
+    """A pointer to each phrase of ``shortest`` words or more that begins suffixes ``least`` times, its length and count.
 
     ``words`` has a row of word numbers for each suffix, filled up with -1, and
-    ``times`` says how often it occurs.  Phrases shorter than the words that
-    suffixes are routed by come with any count, as other tasks hold more of them.
+    ``times`` says how often it occurs.
     """
     parts = [(np.arange(len(words)), 0)]
     while parts:
         at, depth = parts.pop()
         here = words[at, depth]
         pivot = here[len(here) // 2]
-        enough = least if depth >= ROUTED_WORDS - 1 else 1
         for side in (at[here < pivot], at[here > pivot]):
-            if times[side].sum() >= enough:
+            if times[side].sum() >= least:
                 parts.append((side, depth))
         same = at[here == pivot]
         n = int(times[same].sum())
-        if pivot >= 0 and n >= enough:
-            if depth:
+        if pivot >= 0 and n >= least:
+            if depth + 1 >= shortest:
                 yield int(same[0]), depth + 1, n
             if depth + 1 < MOST_WORDS:
                 parts.append((same, depth + 1))
@@ -173,7 +181,7 @@ def sorted_phrases(words: np.ndarray, times: np.ndarray, least: int) -> Iterator
 def _frequent_phrases(suffixes: DataFrame, least: int) -> DataFrame:
     """``lang``, ``phrase`` and ``a``, its count, of all phrases that begin a suffix ``least`` times."""
 
-    def mine(key: tuple[str, int], rows: pd.DataFrame) -> pd.DataFrame:
+    def mine(key: tuple[str, int, int], rows: pd.DataFrame) -> pd.DataFrame:
         phrases = b"\n".join(rows["phrases"]).split(b"\n")
         held = b" ".join(phrases).split(b" ")
         numbers = {word: i for i, word in enumerate(dict.fromkeys(held))}
@@ -182,12 +190,11 @@ def _frequent_phrases(suffixes: DataFrame, least: int) -> DataFrame:
         words[np.arange(MOST_WORDS) < lengths[:, None]] = np.fromiter(map(numbers.get, held), np.int64, len(held))
         found = [
             (key[0], b" ".join(phrases[at].split(b" ")[:size]).decode(), n)
-            for at, size, n in sorted_phrases(words, np.concatenate(list(rows["times"])), least)
+            for at, size, n in sorted_phrases(words, np.concatenate(list(rows["times"])), least, key[1])
         ]
         return pd.DataFrame(found, columns=["lang", "phrase", "a"])
 
-    parts = suffixes.groupBy("lang", "part").applyInPandas(mine, "lang string, phrase string, a long")
-    return parts.groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
+    return suffixes.groupBy("lang", "leading", "part").applyInPandas(mine, "lang string, phrase string, a long")
 
 
 def _words(start: Column | int, length: Column) -> Column:
