@@ -34,6 +34,8 @@ def _norm(v):
         return "NaN"
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 

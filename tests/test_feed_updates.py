@@ -11,6 +11,7 @@ from builders import deliveries, trip, trips, ts
 from sql_compare import rows_of
 from tripyard.operators.redeliveries import compare_redeliveries
 from tripyard.operators.reports import market_share, monthly_provider_drilldown
+from tripyard.operators.screening import screen_redeliveries, with_reasons
 from tripyard.plans.backfill import backfill_history, months_between
 from tripyard.plans.relabel import relabel_cleaned_trips
 from tripyard.plans.updates import process_new_deliveries
@@ -109,3 +110,29 @@ def test_backfill_names_missing_months_before_writing(spark, scratch_dir):
         report = backfill_history(*args, skip_missing=True)
         assert report.skipped == [(2021, 11), (2022, 1)]
         assert sorted((r.batch_year, r.trip_time, r.sr_flag) for r in report.table.collect()) == [(2021, 5, 1), (2022, 0, None), (2022, 0, None)]
+
+
+def test_cut_off_deliveries_are_held_back(spark):
+    sizes = {1: 0, 2: 100, 3: 96, 4: 97, 5: 95, 6: 94, 7: 0}
+    manifest = deliveries(spark, [(k, "f.parquet", 2022, 1, ts(f"2022-02-0{k} 00:00:00")) for k in sizes])
+    rows = trips(spark, [trip(delivery_id=k) for k, n in sizes.items() for _ in range(n)])
+    found = {r.delivery_id: (r.row_count, r.accepted, r.in_force) for r in screen_redeliveries(rows, manifest).collect()}
+    # 95 of 97 rows are enough, since the bar is the last accepted delivery; 94 of 95 too.
+    assert {k for k, (_, accepted, _) in found.items() if accepted} == {2, 4, 5, 6}
+    assert {k for k, (_, _, in_force) in found.items() if in_force} == {6} and found[7][0] == 0
+
+
+def test_reasons_at_their_limits(spark):
+    start = ts("2022-01-05 10:00:00")
+    cases = [
+        (trip(pickup_datetime=start, dropoff_datetime=ts("2022-01-05 10:01:00"), trip_miles=m), r)
+        for m, r in ((60 / 36, []), (1.7, ["too_fast"]), (math.nan, []), (None, []), (-1.0, ["negative_miles"]))
+    ]
+    cases += [
+        (trip(pickup_datetime=start, dropoff_datetime=ts("2022-01-05 09:00:00"), trip_miles=9.0), ["backwards"]),
+        (trip(pickup_datetime=ts("2021-01-01 00:00:00")), []),
+        (trip(pickup_datetime=ts("2020-12-31 23:59:59"), trip_miles=-2.0), ["negative_miles", "old_pickup"]),
+        (trip(), []),
+    ]
+    found = with_reasons(trips(spark, [row for row, _ in cases]).coalesce(1)).collect()
+    assert [r.reasons for r in found] == [reasons for _, reasons in cases]
