@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripyard.sinks import datasets
-from tripyard.sources.csv_drop import CSV_TRIP_COLUMNS, parse_csv_drop
+from tripyard.sources.csv_drop import CSV_TRIP_COLUMNS, parse_lines, read_drop_lines
 
 
 def _months(spark, months):
@@ -63,7 +63,7 @@ def test_csv_lines_of_any_length_and_names_with_spaces(spark, scratch_dir):
     lines = [",".join(names), "#" + "," * 3000, "#" + "," * 50_000, "x" + "," * 50_000, '"' * 3001, good]
     with open(f"{scratch_dir}/a b+c.csv", "w") as file:
         file.write("\n".join(lines))
-    rows = {r.line_no: r for r in parse_csv_drop(spark, scratch_dir, relative_to=scratch_dir).collect()}
+    rows = {r.line_no: r for r in parse_lines(read_drop_lines(spark, scratch_dir, scratch_dir)).collect()}
     assert {r.drop_file for r in rows.values()} == {"a b+c.csv"}
     assert [rows[k].outcome for k in range(2, 7)] == ["quarantine"] * 4 + ["rows"]
     assert rows[6].hvfhs_license_num == "HV0003"
