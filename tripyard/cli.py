@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from tripyard.jobs import cleaning, feed, lake, reports
+from tripyard.jobs import analysis, cleaning, feed, lake, reports
 from tripyard.plans.landing import land_monthly_files, land_source_files
 from tripyard.plans.tables import load_cleaned_table
 from tripyard.plans.yearly import process_year
@@ -30,7 +30,7 @@ def _years(text: str) -> list[int]:
 def ready_made_jobs() -> dict:
     """Every job over a tables folder, by name."""
     jobs = {}
-    for module in (cleaning, feed, reports, lake):
+    for module in (analysis, cleaning, feed, reports, lake):
         for name, fn in vars(module).items():
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
                 jobs[name] = fn
