@@ -94,6 +94,16 @@ def test_copied_values_are_examples_and_own_ones_live(documents):
     assert (found[9].n_live, found[9].n_example) == (1, 0)
 
 
+def test_a_value_that_one_owner_repeats_everywhere_is_an_example(documents):
+    # Made-up values: one in ten documents of one owner, one in nine.
+    often, seldom = "password=template4321", "password=k2j3h4g5f6"
+    rows = [(k, often if k < 10 else seldom, "en", "owner") for k in range(19)] + [(19, None, "en", "owner")]
+    found = {r.doc_id: r for r in secret_scan.scan_secrets(documents(rows), example_repositories=10).collect()}
+    assert (found[0].n_live, found[0].n_example, found[0].owners, found[0].repositories) == (0, 1, [1], [10])
+    assert (found[18].n_live, found[18].n_example, found[18].owners, found[18].repositories) == (1, 0, [1], [9])
+    assert found[19].owners == found[19].repositories == []
+
+
 def test_a_bare_string_of_one_owner_is_added(documents):
     value = "Zx81Qk22Lm93Pw04Rt55"
     rows = [(1, f"see {value} here", "en", "a")] + [(k, "copied Ab12Cd34Ef56Gh78Ij90", "en", f"o{k}") for k in range(2, 8)]

@@ -105,13 +105,21 @@ def value_owners(candidates: DataFrame) -> DataFrame:
 
 
 def scan_secrets(
-    docs: DataFrame, repository: str = "doc_id", owner: str = "source", example_owners: int = 3, name: str = "secrets"
+    docs: DataFrame,
+    repository: str = "doc_id",
+    owner: str = "source",
+    example_owners: int = 3,
+    example_repositories: int = 100,
+    name: str = "secrets",
 ) -> DataFrame:
     """One row for each row of ``docs``: ``doc_id``, counts and digest of base spans, all spans, and their standing.
 
     ``spans`` lists ``kind:start:end`` by start and kind; positions are code
-    points.  ``n_live`` counts spans whose value has fewer than ``example_owners``
-    owners, ``n_example`` the others.  Null and empty texts have no spans.  A null
+    points.  A value is an example if ``example_owners`` hold it, or if it is in
+    ``example_repositories``, even of one owner: nobody types a credential that
+    often, while a template repeats its sample everywhere.  ``n_live`` counts the
+    spans of other values, ``n_example`` those of examples.  ``owners`` and
+    ``repositories`` list both counts for each span.  Null and empty texts have no spans.  A null
     repository or owner counts as one of its own.  Rows that repeat are scanned
     and returned each.
     """
@@ -134,7 +142,7 @@ def scan_secrets(
         .withColumn("base", F.col("kinds") < KINDS.index("bare"))
     )
     standing = candidates.join(broadcast_if_small(value_owners(candidates)), "hash").withColumn(
-        "live", F.col("owners") < example_owners
+        "live", (F.col("owners") < example_owners) & (F.col("repositories") < example_repositories)
     )
     kind = F.element_at(F.array(*map(F.lit, KINDS)), (F.col("kinds") + 1).cast("int"))
     spans = (
@@ -142,14 +150,17 @@ def scan_secrets(
         .groupBy("row")
         .agg(
             F.sort_array(
-                F.collect_list(F.struct("starts", "kinds", F.concat_ws(":", kind, "starts", "ends").alias("span")))
+                F.collect_list(
+                    F.struct("starts", "kinds", F.concat_ws(":", kind, "starts", "ends").alias("span"), "owners", "repositories")
+                )
             ).alias("_spans"),
             F.count_if("live").alias("n_live"),
             F.count_if(~F.col("live")).alias("n_example"),
         )
-        .select("row", F.array_join("_spans.span", ",").alias("spans"), "n_live", "n_example")
+        .select("row", F.array_join("_spans.span", ",").alias("spans"), "n_live", "n_example", "_spans.owners", "_spans.repositories")
     )
-    return scanned.join(spans, "row", "left").select(
+    none = F.array().cast("array<bigint>")
+    return scanned.drop("repository", "owner").join(spans, "row", "left").select(
         "doc_id",
         "n_assign",
         "n_access",
@@ -157,4 +168,5 @@ def scan_secrets(
         "base_sha256",
         F.coalesce("spans", F.lit("")).alias("spans"),
         *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_live", "n_example")),
+        *(F.coalesce(c, none).alias(c) for c in ("owners", "repositories")),
     )
