@@ -416,13 +416,13 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80, name: s
     )
     several = first.where("n > 1").select("root", F.col("first.row_key").alias("kept"))
     rows = copies.join(broadcast_if_small(several), "root").groupBy("row_key", "kept").count()
-    gone = rows.where("row_key <> kept").select(F.col("row_key").alias("_gone"))
-    again = stored(rows.where("row_key = kept and count > 1").select(F.col("row_key").alias("_again")), f"{name}-repeats")
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    kept = keyed.join(broadcast_if_small(gone), F.col("_key") == F.col("_gone"), "left_anti")
+    gone = rows.where("row_key <> kept").select("row_key")
+    again = stored(rows.where("row_key = kept and count > 1").select("row_key"), f"{name}-repeats")
+    # The whole row is one column, so no name in it can clash with one used here.
+    kept = docs.select(row_key(), F.struct("*").alias("row")).join(broadcast_if_small(gone), "row_key", "left_anti")
     if again.isEmpty():
-        return kept.drop("_key")
+        return kept.select("row.*")
     again = broadcast_if_small(again)
-    single = kept.join(again, F.col("_key") == F.col("_again"), "left_anti")
-    repeated = kept.join(again, F.col("_key") == F.col("_again"), "left_semi").dropDuplicates(["_key"])
-    return single.union(repeated).drop("_key")
+    single = kept.join(again, "row_key", "left_anti")
+    repeated = kept.join(again, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return single.union(repeated).select("row.*")

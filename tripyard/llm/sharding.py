@@ -66,17 +66,18 @@ def row_at(shard: np.ndarray, slot: np.ndarray, n: int, shards: int, seed: int)
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> tuple[DataFrame, int]:
-    """``rows`` with a column ``row_number`` from 0 in the order of ``order_by`` (nulls first), and their count.
+    """Each of ``rows`` as a struct ``row`` with its ``row_number`` from 0 in the order of ``order_by`` (nulls first), and their count.
 
     The order is made by a range partition; rows equal in all of ``order_by``
     are spread over partitions by their position in the input, so that many
     repeats of one row don't meet in a task.
     """
     tie, place, before = "_tie", "_place", "_before"
+    order = [F.col("row").getField(c) for c in order_by] + [F.col(tie)]
     ordered = (
-        rows.withColumn(tie, F.monotonically_increasing_id())
-        .repartitionByRange(*order_by, tie)
-        .sortWithinPartitions(*order_by, tie)
+        rows.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias(tie))
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .drop(tie)
         .withColumn(place, F.monotonically_increasing_id())
     )
@@ -90,7 +91,7 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> tuple[Da
     numbered = (
         ordered.join(broadcast_if_small(counts), part == F.col("_part"))
         .withColumn("row_number", F.col(before) + F.col(place).bitwiseAND(F.lit(2**33 - 1)))
-        .select(*rows.columns, "row_number")
+        .select("row", "row_number")
     )
     return numbered, total
 
@@ -112,8 +113,6 @@ def shard_rows(rows: DataFrame, shards: int, order_by: Sequence[str], seed: int
         return pd.Series(permute(numbers.to_numpy(), n, seed))
 
     return (
-        numbered.withColumn("_to", permuted("row_number"))
-        .withColumn("shard", (F.col("_to") % shards).cast("int"))
-        .withColumn("slot", F.expr(f"_to div {int(shards)}"))
-        .drop("_to", "row_number")
+        numbered.select("row", permuted("row_number").alias("to"))
+        .select("row.*", (F.col("to") % shards).cast("int").alias("shard"), F.expr(f"to div {int(shards)}").alias("slot"))
     )

@@ -78,7 +78,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int)
         .orderBy(F.xxhash64("_id"), "_id", "_label")
         .limit(limit)
     )
-    return docs.join(F.broadcast(picked), F.col("doc_id") == F.col("_id")).select("text", F.col("_label").alias(label))
+    return docs.select("doc_id", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("_id")).select("text", F.col("_label").alias(label))
 
 
 def span_text(spans: Iterable[tuple[str, int, int]]) -> str:
