@@ -272,6 +272,18 @@ def test_each_context_of_a_word_has_its_own_count(spark):
     assert (sums[:, last] == 2 * spellings.n).all()
 
 
+def test_every_learned_word_trains_the_spelling_weights():
+    rng = random.Random(8)
+    words = sorted({"".join(rng.choices("abcdefghij", k=6)) for _ in range(8_000)})
+    learned = np.arange(len(words)) % 4 > 0
+    batch = {"names": " ".join(words).encode(), "groups": packed(np.zeros(len(words), int)), "n": packed(learned.astype(int))}
+    spellings = context_mixing.Spellings(batch)
+    _, use, _, tries = context_mixing.learn_mixing(spellings, np.ones((9, len(spellings.keys)), int))
+    # Six letters and the closing space, of eight bits each.
+    assert use.sum() == pytest.approx(7 * 8 * learned.sum())
+    assert tries.sum() == pytest.approx(7 * 8 * learned.sum())
+
+
 def test_very_short_items_are_reported_and_not_searched(documents, spark):
     tests = spark.createDataFrame([(1, "Yes."), (2, "In the end, no"), (3, "one two three four five"), (4, None)], "item_id long, text string")
     docs = documents([(1, "Yes, in the end no one came."), (2, "so: one two three four five, and on")])
