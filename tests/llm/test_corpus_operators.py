@@ -284,6 +284,15 @@ def test_every_learned_word_trains_the_spelling_weights():
     assert tries.sum() == pytest.approx(7 * 8 * learned.sum())
 
 
+def test_words_met_long_ago_are_let_go_and_numbered_anew():
+    numberer = context_mixing.TextNumberer(context_mixing.CommonWords(b"", np.zeros(0, int)))
+    numberer.number([" ".join(map(str, range(300_000)))])
+    numbers, lengths, names, _ = numberer.number(["7 8 7"])
+    assert len(numberer.words) == 3
+    assert [names.split(b" ")[k] for k in numbers] == [b"7", b"8", b"7", context_mixing.END]
+    assert lengths.tolist() == [4]
+
+
 def test_very_short_items_are_reported_and_not_searched(documents, spark):
     tests = spark.createDataFrame([(1, "Yes."), (2, "In the end, no"), (3, "one two three four five"), (4, None)], "item_id long, text string")
     docs = documents([(1, "Yes, in the end no one came."), (2, "so: one two three four five, and on")])
