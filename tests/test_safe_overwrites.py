@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import glob
+import time
 import uuid
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,3 +70,26 @@ def test_csv_lines_of_any_length_and_names_with_spaces(spark, scratch_dir):
     assert {r.drop_file for r in rows.values()} == {"a b+c.csv"}
     assert [rows[k].outcome for k in range(2, 7)] == ["quarantine"] * 4 + ["rows"]
     assert rows[6].hvfhs_license_num == "HV0003"
+
+
+def test_months_are_written_while_rows_are_still_read(spark, scratch_dir):
+    root = f"{scratch_dir}/months"
+
+    def rows(_):
+        for _ in range(2):
+            yield pd.DataFrame({"batch_year": 2022, "batch_month": [1, 2] * 50_000, "files": 0})
+        end = time.monotonic() + 15
+        while not (files := glob.glob(f"{root}/**/*.parquet", recursive=True, include_hidden=True)) and time.monotonic() < end:
+            time.sleep(0.1)
+        yield pd.DataFrame({"batch_year": [2022], "batch_month": 3, "files": len(files)})
+
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    trips = spark.range(1, numPartitions=1).mapInPandas(rows, "batch_year int, batch_month int, files long")
+    assert datasets.write_months(trips, root) == {"rows": 200_001}
+    assert spark.conf.get(setting) == before
+    found = spark.read.parquet(root).groupBy("batch_month").agg(F.count("files"), F.max("files")).collect()
+    months = {month: (rows, files) for month, rows, files in found}
+    assert months[1] == months[2] == (100_000, 0)
+    # Had the rows been gathered first, no file would have been there.
+    assert months[3] == (1, 2)
