@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 
+import pyarrow as pa
 import tiktoken
 
 from sql_compare import tables_root
@@ -41,6 +43,16 @@ def test_odd_texts_encode_as_the_library_does(spark, documents):
         assert bytes(row.decoded) == (row.text or "").encode() and row.n_words == 7
 
 
+def test_decoding_is_faster_than_reading_ids_one_by_one():
+    lists = pa.array([[7, 300] * 100_000, None, [], [300]], pa.list_(pa.int32()))
+    begun = time.process_time()
+    decoded = byte_pairs.joined_tokens(lists, {7: b"a", 300: b"bc"})
+    between = time.process_time()
+    lists.to_pylist()
+    assert between - begun < time.process_time() - between
+    assert decoded.to_pylist() == [b"abc" * 100_000, b"", b"", b"bc"]
+
+
 def test_empty_table_stays_empty(spark, documents):
     assert byte_pairs.encode_texts(documents([]), RANKS).collect() == []
 
