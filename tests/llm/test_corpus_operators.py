@@ -151,6 +151,23 @@ def test_large_groups_are_compared_in_blocks(documents, monkeypatch):
     assert found == _components(texts, 3, 90)
 
 
+def test_rows_grow_with_a_group_and_not_with_its_square(documents, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 8)
+    rng, like = random.Random(6), jaccard_join.Likeness(80)
+    base, copies = sentence(rng, 200).split(), []
+    for k in range(240):
+        words = list(base)
+        words[rng.randrange(200)] = f"changed{k}"
+        copies.append(" ".join(words))
+    passage = " ".join(f"shared{k}" for k in range(60))
+    quoting = [passage + "".join(f" own{n}-{k}" for k in range(90)) for n in range(240)]
+    sets = jaccard_join.linkable_sets(documents(list(enumerate(copies + quoting))), 5, like)
+    led = jaccard_join.led_sets(sets, like, "grown-group").cache()
+    assert {r.node for r in led.collect()} == {jaccard_join.set_name(jaccard_join.shingle_set(t, 5)) for t in copies}
+    dealt = jaccard_join.dealt_to_blocks(jaccard_join.compared_with_leader(led, sets, like))
+    assert led.count() + dealt.count() <= 4 * len(copies)
+
+
 def test_one_of_each_group_stays(documents):
     text = sentence(random.Random(2), 60)
     docs = documents([(3, text), (1, text), (1, text), (5, text + " end"), (7, "other words here"), (None, None), (8, "")])
