@@ -301,6 +301,16 @@ def test_every_learned_word_trains_the_spelling_weights():
     assert tries.sum() == pytest.approx(7 * 8 * learned.sum())
 
 
+def test_words_that_begin_alike_share_their_first_bytes():
+    words = [b"an", b"and", b"andes", b"ant", b"and", b"b", b"an"]
+    batch = {"names": b" ".join(words), "groups": packed(np.array([0, 0, 0, 0, 1, 1, 1])), "n": packed(np.arange(1, 8))}
+    spellings = context_mixing.Spellings(batch)
+    assert bytes(spellings.flat[spellings.shared]) == b" ".join(words) + b" "
+    # "an ", "d ", "es " and "t " in the first group; "and ", "b " and "an " in the second.
+    assert len(spellings.flat) == 10 + 9
+    assert spellings.uses()[:5].tolist() == [10, 10, 1, 5, 2]
+
+
 def test_words_met_long_ago_are_let_go_and_numbered_anew():
     numberer = context_mixing.TextNumberer(context_mixing.CommonWords(b"", np.zeros(0, int)))
     numberer.number([" ".join(map(str, range(300_000)))])
